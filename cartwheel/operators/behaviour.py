@@ -116,7 +116,7 @@ def customer_sessions(activity: DataFrame, gap_minutes: int = 30) -> DataFrame:
     return ev.groupBy("customer_id", "session_start").agg(
         F.max("activity_time").alias("session_end"),
         F.count(F.lit(1)).alias("events"),
-        F.sum(F.col("_purchase").cast("int")).cast("bigint").alias("purchases"),
+        F.count(F.when(F.col("_purchase"), 1)).alias("purchases"),
     )
 
 

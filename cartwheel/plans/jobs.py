@@ -313,3 +313,32 @@ def late_data_report(spark: SparkSession, feeds_dir: str) -> DataFrame:
 def category_daily_sales(spark: SparkSession, feeds_dir: str) -> DataFrame:
     layers = Layers(spark, feeds_dir)
     return marts.category_daily_sales(layers.products, layers.fact)
+
+
+# --- scheduled runs and change capture -------------------------------------
+
+
+def data_quality_job(spark: SparkSession, feeds_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Raw -> validated run; a new warehouse under the checkpoint folder by default."""
+    from ..config import scratch_dir
+    from .runs import data_quality_run
+
+    return data_quality_run(spark, Layers(spark, feeds_dir), warehouse or scratch_dir(spark, "warehouse"))
+
+
+def curated_load_job(spark: SparkSession, feeds_dir: str, warehouse: str | None = None, run_ts=None) -> DataFrame:
+    """Validated -> curated run, after a data quality run into the same warehouse."""
+    from ..config import scratch_dir
+    from .runs import curated_load_run, data_quality_run
+
+    layers = Layers(spark, feeds_dir, run_ts)
+    warehouse = warehouse or scratch_dir(spark, "warehouse")
+    data_quality_run(spark, layers, warehouse)
+    return curated_load_run(spark, warehouse, layers.run_ts)
+
+
+def raw_order_changes(spark: SparkSession, feeds_dir: str, after=None, upto=None) -> DataFrame:
+    """Raw orders loaded in (after, upto]; open bounds when None."""
+    from ..streaming.capture import changes
+
+    return changes(Layers(spark, feeds_dir).raw("orders"), after, upto)

@@ -322,7 +322,7 @@ def _prelude() -> str:
     parts = []
     for e in _ENTITIES:
         parts += [_conv_cte(e), _raw_cte(e), _surv_cte(e), _val_cte(e)]
-    parts += [_inc_cte("customers"), _inc_cte("products")]
+    parts += [_inc_cte(e) for e in _ENTITIES]
     return "WITH RECURSIVE " + ",\n".join(parts) + ",\n" + _CURATED.strip() + "\n"
 
 
@@ -332,6 +332,7 @@ _BODIES = {
     "raw_orders_load": "SELECT * FROM raw_orders",
     "raw_order_items_load": "SELECT * FROM raw_order_items",
     "raw_user_activity_load": "SELECT * FROM raw_user_activity",
+    "raw_change_capture": "SELECT * FROM raw_orders",
     "load_quarantine": " UNION ALL ".join(
         f"SELECT '{e}' AS entity, _record_key AS record_key, _failed AS failed_columns, "
         f"_raw_record AS raw_record, source_file, _load_timestamp AS landed_at FROM conv_{e} WHERE len(_failed) > 0"
@@ -592,3 +593,10 @@ def all_reference_sql() -> dict[str, str]:
         else:
             out[name] = prelude + body
     return out
+
+
+def prelude_with(extra_ctes: dict[str, str], body: str) -> str:
+    """The shared definitions plus `extra_ctes`, then `body`."""
+    prelude = _prelude().rstrip()
+    extra = "".join(f",\n{name} AS ({sql})" for name, sql in extra_ctes.items())
+    return prelude + extra + "\n" + body.strip()

@@ -107,3 +107,17 @@ EDGES = (
     ("order_items", "product_id", "products"),
     ("user_activity", "customer_id", "customers"),
 )
+
+# Spark type of each field kind after conversion.
+KIND_TYPES = {"key": "string", "text": "string", "date": "date", "time": "timestamp_ntz",
+              "money": "decimal(10,2)", "count": "bigint"}
+
+
+def raw_ddl(entity: str) -> str:
+    e = ENTITIES[entity]
+    return ", ".join(f"{c} {KIND_TYPES[k]}" for c, k in e.fields) + f", {LOAD_TS} timestamp_ntz, {SOURCE_FILE} string"
+
+
+def validated_ddl(entity: str) -> str:
+    e = ENTITIES[entity]
+    return ", ".join(f"{c} {KIND_TYPES[k]}" for c, k in e.fields) + f", {LOAD_TS} timestamp_ntz"

@@ -342,3 +342,27 @@ def raw_order_changes(spark: SparkSession, feeds_dir: str, after=None, upto=None
     from ..streaming.capture import changes
 
     return changes(Layers(spark, feeds_dir).raw("orders"), after, upto)
+
+
+# --- learned models --------------------------------------------------------
+
+
+def churn_propensity(spark: SparkSession, feeds_dir: str, cutoff: str = "2024-09-30") -> DataFrame:
+    from ..operators import models
+
+    layers = Layers(spark, feeds_dir)
+    return models.churn_propensity(layers.customer_mart, layers.order_mart, layers.validated["user_activity"], cutoff)
+
+
+def customer_value_clusters(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    from ..operators import models
+
+    layers = Layers(spark, feeds_dir)
+    return models.customer_value_clusters(layers.customer_mart, layers.order_mart)
+
+
+def collaborative_recommendations(spark: SparkSession, feeds_dir: str, k: int = 5) -> DataFrame:
+    from ..operators import models
+
+    layers = Layers(spark, feeds_dir)
+    return models.collaborative_recommendations(layers.customer_mart, layers.products, layers.order_mart, k)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from .anomalies import HIGH_ACTIVITY, ORDER_RULES
 from .marts import SUM_TYPE
-from .numbering import top_ranks
+from .numbering import materialize, top_ranks
 
 
 def customer_360(customers: DataFrame, orders: DataFrame, anomalies: DataFrame, impute: bool = True) -> DataFrame:
@@ -47,6 +47,7 @@ def customer_360(customers: DataFrame, orders: DataFrame, anomalies: DataFrame,
     )
     if not impute:
         return profile
+    profile = materialize(profile)
     spent_mean = profile.agg(F.avg("total_spent")).scalar()
     avg_mean = profile.agg(F.avg("avg_order_value")).scalar()
     return profile.withColumns({

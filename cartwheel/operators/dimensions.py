@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..schemas import LOAD_TS
 from .dedup import newest_per_key
-from .numbering import with_row_number
+from .numbering import key_salt, with_group_row_number
 from .validation import passing, survivors
 
 CUSTOMER_DIM_COLUMNS = [
@@ -57,9 +57,9 @@ def customer_history(raw_customers: DataFrame) -> DataFrame:
     """Type 2 customer dimension built from all increments of the raw load.
 
     One row per version with [effective_start, effective_end) intervals that
-    neither overlap nor leave gaps; `customer_sk` numbers versions by start
-    time then key, so keys of existing versions never change as later
-    increments arrive.
+    neither overlap nor leave gaps.  `customer_sk` numbers versions by start
+    time first (then a hash bucket of the key, then the key), so keys of
+    existing versions never change as later increments arrive.
     """
     sources = increment_sources(raw_customers, "customers")
     opens = customer_version_starts(sources).filter("_opens")
@@ -69,22 +69,24 @@ def customer_history(raw_customers: DataFrame) -> DataFrame:
         F.col(LOAD_TS).alias("effective_start"),
         next_start.alias("effective_end"),
     ).withColumn("is_current", F.col("effective_end").isNull())
-    numbered = with_row_number(versions, [F.col("effective_start"), F.col("customer_id")], "customer_sk")
+    numbered = with_group_row_number(versions, [F.col("effective_start")], [F.col("customer_id")], "customer_sk",
+                                     salt=key_salt(F.col("customer_id")))
     return numbered.select(*CUSTOMER_DIM_COLUMNS)
 
 
 def product_dimension(raw_products: DataFrame) -> DataFrame:
     """Type 1 product dimension: values of the latest passing increment.
 
-    `product_sk` numbers products by the time they first passed, then key, so
-    an update never changes it.
+    `product_sk` numbers products by the time they first passed (then a hash
+    bucket of the key, then the key), so an update never changes it.
     """
     sources = increment_sources(raw_products, "products")
     latest = sources.groupBy("product_id").agg(
         F.max(F.struct(LOAD_TS, "product_name", "category", "price")).alias("_latest"),
         F.min(LOAD_TS).alias("_first_seen"),
     ).select("product_id", "_first_seen", "_latest.product_name", "_latest.category", "_latest.price")
-    numbered = with_row_number(latest, [F.col("_first_seen"), F.col("product_id")], "product_sk")
+    numbered = with_group_row_number(latest, [F.col("_first_seen")], [F.col("product_id")], "product_sk",
+                                     salt=key_salt(F.col("product_id")))
     return numbered.select(*PRODUCT_DIM_COLUMNS)
 
 
@@ -123,7 +125,8 @@ def dim_date(validated_orders: DataFrame) -> DataFrame:
 def _next_keys(new_rows: DataFrame, existing: DataFrame, sk: str, order: list[str]) -> DataFrame:
     """Assigns `sk` to `new_rows` after the largest key already in use."""
     base = existing.agg(F.coalesce(F.max(sk), F.lit(0)).cast("long")).scalar()
-    numbered = with_row_number(new_rows, [F.col(c) for c in order], "_n")
+    numbered = with_group_row_number(new_rows, [], [F.col(c) for c in order], "_n",
+                                     salt=key_salt(F.concat_ws("|", *[F.col(c) for c in order])))
     return numbered.withColumn(sk, base + F.col("_n")).drop("_n")
 
 

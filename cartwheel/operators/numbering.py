@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,13 +34,15 @@ def with_row_number(
     checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     pid = F.spark_partition_id()
-    tagged = (
+    staged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_pid", pid)
         .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(pid.cast("long"), 33))
-        .checkpoint(eager=True)
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    tagged = staged.checkpoint(eager=True)
+    staged.unpersist()
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
@@ -66,3 +69,50 @@ def top_ranks(df: DataFrame, value: str, k: int, rank_name: str = "rank") -> Dat
         value, (F.coalesce(F.sum("_ties").over(better), F.lit(0)) + 1).cast("int").alias(rank_name)
     )
     return kept.join(F.broadcast(ranks), value)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes `df` once to the checkpoint folder and reads it back.
+
+    Used where several consumers read one intermediate result: they then
+    share the written copy instead of each recomputing it, and the lineage
+    is cut, so a lost executor only costs re-reading files.
+    """
+    checkpoint_root(df.sparkSession)
+    staged = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = staged.checkpoint(eager=True)
+    staged.unpersist()
+    return out
+
+
+def with_group_row_number(
+    df: DataFrame, groups: Sequence[Column], within: Sequence[Column], name: str = "row_number",
+    salt: Column | None = None,
+) -> DataFrame:
+    """Numbers rows 1..n ordered by `groups`, then an optional salt, then `within`.
+
+    Rows are numbered inside each group by a window partitioned on the group,
+    and each group is offset by the row count of all groups before it.  Only
+    the per-group counts (one row per group) are ordered in one place, so
+    this suits orders whose leading columns have few distinct values, such
+    as load times.  `salt` (for example `key_salt(key)`) splits a large group
+    into parts so no single task numbers all of it; the order stays total
+    and deterministic.
+    """
+    keys = [c.alias(f"_g{i}") for i, c in enumerate(groups)]
+    if salt is not None:
+        keys.append(salt.alias(f"_g{len(groups)}"))
+    gcols = [f"_g{i}" for i in range(len(keys))]
+    tagged = df.select("*", *keys)
+    counts = tagged.groupBy(*gcols).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(*gcols).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*gcols, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    inside = Window.partitionBy(*gcols).orderBy(*within)
+    numbered = tagged.withColumn("_rn", F.row_number().over(inside))
+    return numbered.join(offsets, gcols).withColumn(name, F.col("_offset") + F.col("_rn")).drop(
+        *gcols, "_rn", "_offset")
+
+
+def key_salt(key: Column) -> Column:
+    """One of 16 buckets of a text key: the first hex digit of its MD5."""
+    return F.substring(F.md5(key.cast("string")), 1, 1)

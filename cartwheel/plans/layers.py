@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import anomalies, dimensions, facts, marts
+from ..operators.numbering import materialize
 from ..operators.raw_load import convert, quarantine, raw_table
 from ..operators.validation import validate
 from ..schemas import ENTITIES
@@ -86,9 +87,14 @@ class Layers:
             self._run_ts = latest.agg(F.max("landed_at")).first()[0]
         return self._run_ts
 
+    @cached_property
+    def shared_fact(self) -> DataFrame:
+        """The fact written once, for plans in which several rules read it."""
+        return materialize(self.fact)
+
     @cached_property
     def anomaly_log(self) -> DataFrame:
-        return anomalies.anomaly_log_rows(self.fact, self.validated["user_activity"], self.run_ts)
+        return anomalies.anomaly_log_rows(self.shared_fact, self.validated["user_activity"], self.run_ts)
 
     @cached_property
     def anomaly_mart(self) -> DataFrame:

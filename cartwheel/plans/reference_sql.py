@@ -159,13 +159,13 @@ cust_versions AS (
   WHERE w.opens
 ),
 dim_customers AS (
-  SELECT row_number() OVER (ORDER BY effective_start, customer_id) AS customer_sk,
+  SELECT row_number() OVER (ORDER BY effective_start, substr(md5(customer_id), 1, 1), customer_id) AS customer_sk,
          customer_id, name, city, signup_date, effective_start, effective_end,
          effective_end IS NULL AS is_current
   FROM cust_versions
 ),
 dim_products AS (
-  SELECT row_number() OVER (ORDER BY first_seen, product_id) AS product_sk,
+  SELECT row_number() OVER (ORDER BY first_seen, substr(md5(product_id), 1, 1), product_id) AS product_sk,
          product_id, product_name, category, price
   FROM (
     SELECT product_id, product_name, category, price,

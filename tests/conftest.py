@@ -5,11 +5,11 @@ import pytest
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-from cartwheel.config import local_session  # noqa: E402
-
 
 @pytest.fixture(scope="session")
 def spark():
+    from cartwheel.config import local_session
+
     session = local_session(4, shuffle_partitions=8)
     session.sparkContext.setLogLevel("ERROR")
     yield session

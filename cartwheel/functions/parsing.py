@@ -34,29 +34,18 @@ def normalize_key(t: Column) -> Column:
     return F.regexp_replace(t, ZERO_FRACTION_KEY, "$1")
 
 
-def _real_day(t: Column) -> Column:
-    return F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd")
-
-
 def date_value(t: Column) -> Column:
-    """Typed date, or NULL when the text is not a real yyyy-mm-dd day."""
-    return F.when(t.rlike(DATE_SHAPE), _real_day(t))
+    """Typed date, or NULL when the text is not a real yyyy-mm-dd day.
+
+    The shape check admits only the accepted layouts; the cast then rejects
+    impossible days such as 2023-02-30.
+    """
+    return F.when(t.rlike(DATE_SHAPE), F.substring(t, 1, 10).try_cast("date"))
 
 
 def time_value(t: Column) -> Column:
     """Typed timestamp without zone; a bare date means midnight."""
-    day = _real_day(t)
-    clock = F.coalesce(F.substring(t, 12, 8), F.lit("00:00:00"))
-    clock = F.when(F.length(t) > 10, clock).otherwise(F.lit("00:00:00"))
-    return F.when(
-        t.rlike(TIME_SHAPE) & day.isNotNull(),
-        F.make_timestamp_ntz(
-            F.year(day), F.month(day), F.dayofmonth(day),
-            F.substring(clock, 1, 2).cast("int"),
-            F.substring(clock, 4, 2).cast("int"),
-            F.substring(clock, 7, 2).cast("int"),
-        ),
-    )
+    return F.when(t.rlike(TIME_SHAPE), t.try_cast("timestamp_ntz"))
 
 
 def money_value(t: Column) -> Column:

@@ -106,7 +106,7 @@ def reconciliation(converted: DataFrame, raw: DataFrame, entity: str) -> DataFra
     """Landed rows of one entity split into skipped, superseded, failed and accepted."""
     landed = converted.agg(
         F.count(F.lit(1)).alias("feed_rows"),
-        F.count(F.when(F.size("_failed_columns") > 0, 1)).alias("skipped_on_load"))
+        F.count(F.when(~F.col("_converts"), 1)).alias("skipped_on_load"))
     checked = with_rule_results(survivors(raw, entity), entity).agg(
         F.count(F.lit(1)).alias("_keys"), F.count(F.when(F.col("_passes"), 1)).alias("accepted"))
     raw_rows = raw.agg(F.count(F.lit(1))).scalar()

@@ -18,18 +18,24 @@ _FAILED = "_failed_columns"
 
 
 def convert(feed: DataFrame, entity: str) -> DataFrame:
-    """Landed rows with typed fields, landing time and the failing fields.
+    """Landed rows with typed fields, landing time and conversion results.
 
-    Output: the entity's raw columns plus `_failed_columns` (array of the
-    names of non-NULL fields that fail conversion, in schema order) and
-    `_raw_record` (the untouched landed row as JSON, NULLs kept).
+    Output: the entity's raw columns plus `_converts` (every non-NULL field
+    matches its type), `_failed_columns` (names of the failing fields, in
+    schema order), `_raw_record` (the untouched landed row as JSON, NULLs
+    kept) and `_record_key` (the normalised first field).  The last three are
+    only evaluated for rows that reach the quarantine.
     """
     e = ENTITIES[entity]
     cleaned = {c: clean_text(F.col(c)) for c in e.columns}
     values = {c: typed(kind, cleaned[c]) for c, kind in e.fields}
-    failures = [
-        F.when(cleaned[c].isNotNull() & values[c].isNull(), F.lit(c)) for c, _ in e.fields
-    ]
+    checked = [c for c, kind in e.fields if kind not in ("key", "text")]
+    fails = {c: cleaned[c].isNotNull() & values[c].isNull() for c in checked}
+    converts = F.lit(True)
+    for c in checked:
+        converts = converts & ~fails[c]
+    failed = F.array_compact(F.array(*[F.when(fails[c], F.lit(c)) for c in checked])) if checked else \
+        F.array().cast("array<string>")
     raw_json = F.to_json(
         F.struct(*[F.col(c) for c in e.columns], F.col("source_file"), F.col("landed_at")),
         {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"},
@@ -38,7 +44,8 @@ def convert(feed: DataFrame, entity: str) -> DataFrame:
         *[values[c].alias(c) for c in e.columns],
         F.col("landed_at").cast("timestamp_ntz").alias(LOAD_TS),
         F.col("source_file").alias(SOURCE_FILE),
-        F.filter(F.array(*failures), lambda x: x.isNotNull()).alias(_FAILED),
+        converts.alias("_converts"),
+        failed.alias(_FAILED),
         raw_json.alias("_raw_record"),
         normalize_key(cleaned[e.key]).alias("_record_key"),
         F.col("landed_at").cast("timestamp_ntz").alias("_landed_at"),
@@ -48,12 +55,12 @@ def convert(feed: DataFrame, entity: str) -> DataFrame:
 def raw_table(converted: DataFrame, entity: str) -> DataFrame:
     """Rows that convert, with the raw table's columns."""
     e = ENTITIES[entity]
-    return converted.filter(F.size(_FAILED) == 0).select(*e.raw_columns)
+    return converted.filter("_converts").select(*e.raw_columns)
 
 
 def quarantine(converted: DataFrame, entity: str) -> DataFrame:
     """Rows that fail conversion, with the failing fields and the landed row."""
-    return converted.filter(F.size(_FAILED) > 0).select(
+    return converted.filter(~F.col("_converts")).select(
         F.lit(entity).alias("entity"),
         F.col("_record_key").alias("record_key"),
         F.col(_FAILED).alias("failed_columns"),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..schemas import LOAD_TS
 from .dedup import newest_per_key
-from .numbering import key_salt, with_group_row_number
+from .numbering import key_salt, materialize, with_group_row_number
 from .validation import passing, survivors
 
 CUSTOMER_DIM_COLUMNS = [
@@ -57,7 +57,8 @@ def customer_history(raw_customers: DataFrame) -> DataFrame:
     """Type 2 customer dimension built from all increments of the raw load.
 
     One row per version with [effective_start, effective_end) intervals that
-    neither overlap nor leave gaps.  `customer_sk` numbers versions by start
+    neither overlap nor leave gaps.  The versions are written once before
+    numbering, so the numbering's two passes share them.  `customer_sk` numbers versions by start
     time first (then a hash bucket of the key, then the key), so keys of
     existing versions never change as later increments arrive.
     """
@@ -69,7 +70,7 @@ def customer_history(raw_customers: DataFrame) -> DataFrame:
         F.col(LOAD_TS).alias("effective_start"),
         next_start.alias("effective_end"),
     ).withColumn("is_current", F.col("effective_end").isNull())
-    numbered = with_group_row_number(versions, [F.col("effective_start")], [F.col("customer_id")], "customer_sk",
+    numbered = with_group_row_number(materialize(versions), [F.col("effective_start")], [F.col("customer_id")], "customer_sk",
                                      salt=key_salt(F.col("customer_id")))
     return numbered.select(*CUSTOMER_DIM_COLUMNS)
 
@@ -85,7 +86,7 @@ def product_dimension(raw_products: DataFrame) -> DataFrame:
         F.max(F.struct(LOAD_TS, "product_name", "category", "price")).alias("_latest"),
         F.min(LOAD_TS).alias("_first_seen"),
     ).select("product_id", "_first_seen", "_latest.product_name", "_latest.category", "_latest.price")
-    numbered = with_group_row_number(latest, [F.col("_first_seen")], [F.col("product_id")], "product_sk",
+    numbered = with_group_row_number(materialize(latest), [F.col("_first_seen")], [F.col("product_id")], "product_sk",
                                      salt=key_salt(F.col("product_id")))
     return numbered.select(*PRODUCT_DIM_COLUMNS)
 

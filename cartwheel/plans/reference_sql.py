@@ -1,602 +1,51 @@
 """Reference SQL for the batch datasets, in DuckDB's dialect.
 
-Each statement is a self-contained query over the five landed feed tables,
-registered as views under their table names.  The statements restate the
-datasets' definitions plainly (window functions, a recursive walk for the
-type 2 history) and serve as an independent check of the Spark jobs in
-`jobs`.  Datasets whose exact output is open (identifiers or message
-spellings, estimates, learned models) have no statement here.
+Each dataset's statement lives in `sql/<dataset>.sql` next to this module and
+builds on the shared definitions in `sql/pipeline_layers.sql`.  The
+statements run over the five landed feed tables registered as views under
+their table names.  They restate the datasets' definitions plainly (window
+functions, a recursive walk for the type 2 history) and serve as an
+independent check of the Spark jobs in `jobs`.  Datasets whose exact output
+is open (identifier or message spellings, estimates, learned models) have no
+statement.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+from pathlib import Path
 
-def _clean(c: str) -> str:
-    return f"nullif(trim({c}), '')"
+SQL_DIR = Path(__file__).with_name("sql")
+LAYERS = "pipeline_layers"
 
 
-def _key(c: str) -> str:
-    return f"regexp_replace({_clean(c)}, '^([0-9]+)\\.0+$', '\\1')"
+@lru_cache(maxsize=None)
+def _text(name: str) -> str:
+    return (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8").strip()
 
 
-def _date_ok(t: str) -> str:
-    return (f"(regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}})?') "
-            f"AND try_strptime(substr({t}, 1, 10), '%Y-%m-%d') IS NOT NULL)")
+def _join(prelude: str, body: str) -> str:
+    """The shared WITH list followed by a body, merging a body's own WITH list."""
+    if body.upper().startswith("WITH "):
+        return prelude + ",\n" + body[len("WITH "):]
+    return prelude + "\n" + body
 
 
-def _date_val(t: str) -> str:
-    return f"CAST(try_strptime(substr({t}, 1, 10), '%Y-%m-%d') AS DATE)"
+def statement(name: str) -> str:
+    """The full DuckDB statement of one dataset."""
+    return _join(_text(LAYERS), _text(name))
 
 
-def _time_ok(t: str) -> str:
-    return (f"(regexp_full_match({t}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}( ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?') "
-            f"AND try_strptime(substr({t}, 1, 10), '%Y-%m-%d') IS NOT NULL)")
-
-
-def _time_val(t: str) -> str:
-    full = f"CASE WHEN length({t}) = 10 THEN {t} || ' 00:00:00' ELSE {t} END"
-    return f"CAST(try_strptime({full}, '%Y-%m-%d %H:%M:%S') AS TIMESTAMP)"
-
-
-def _money_ok(t: str) -> str:
-    return f"regexp_full_match({t}, '-?[0-9]{{1,8}}(\\.[0-9]{{1,2}})?')"
-
-
-def _count_ok(t: str) -> str:
-    return f"(regexp_full_match({t}, '-?[0-9]+') AND TRY_CAST({t} AS BIGINT) IS NOT NULL)"
-
-
-# Landed fields of each entity: (feed table, [(column, kind)]), in schema order.
-_ENTITIES = {
-    "customers": ("customer_feed", [("customer_id", "key"), ("name", "text"), ("city", "text"),
-                                    ("signup_date", "date")]),
-    "products": ("product_feed", [("product_id", "key"), ("product_name", "text"), ("category", "text"),
-                                  ("price", "money")]),
-    "orders": ("order_feed", [("order_id", "key"), ("customer_id", "key"), ("order_date", "date"),
-                              ("total_amount", "money")]),
-    "order_items": ("order_item_feed", [("order_item_id", "key"), ("order_id", "key"), ("product_id", "key"),
-                                        ("quantity", "count")]),
-    "user_activity": ("activity_feed", [("activity_id", "key"), ("customer_id", "key"),
-                                        ("activity_type", "text"), ("activity_time", "time")]),
-}
-
-# Validation rule of each entity, as a predicate over the surviving row.
-_RULES = {
-    "customers": "customer_id IS NOT NULL AND name IS NOT NULL",
-    "products": "product_id IS NOT NULL AND coalesce(price > 0, false)",
-    "orders": "order_id IS NOT NULL AND coalesce(total_amount >= 0, false)",
-    "order_items": "coalesce(quantity > 0, false)",
-    "user_activity": "activity_time IS NOT NULL",
-}
-
-
-def _conv_cte(entity: str) -> str:
-    feed, fields = _ENTITIES[entity]
-    cleaned = ", ".join(f"{_clean(c)} AS {c}" for c, _ in fields)
-    typed, failed = [], []
-    for c, kind in fields:
-        if kind == "key":
-            typed.append(f"regexp_replace({c}, '^([0-9]+)\\.0+$', '\\1') AS {c}")
-            failed.append(None)
-        elif kind == "text":
-            typed.append(c)
-            failed.append(None)
-        elif kind == "date":
-            typed.append(f"CASE WHEN {_date_ok(c)} THEN {_date_val(c)} END AS {c}")
-            failed.append(f"{c} IS NOT NULL AND NOT {_date_ok(c)}")
-        elif kind == "time":
-            typed.append(f"CASE WHEN {_time_ok(c)} THEN {_time_val(c)} END AS {c}")
-            failed.append(f"{c} IS NOT NULL AND NOT {_time_ok(c)}")
-        elif kind == "money":
-            typed.append(f"CASE WHEN {_money_ok(c)} THEN CAST({c} AS DECIMAL(10,2)) END AS {c}")
-            failed.append(f"{c} IS NOT NULL AND NOT {_money_ok(c)}")
-        elif kind == "count":
-            typed.append(f"CASE WHEN {_count_ok(c)} THEN TRY_CAST({c} AS BIGINT) END AS {c}")
-            failed.append(f"{c} IS NOT NULL AND NOT {_count_ok(c)}")
-    fails = [f"CASE WHEN {f} THEN '{c}' END" for (c, _), f in zip(fields, failed) if f]
-    fail_list = f"list_filter([{', '.join(fails)}], lambda x: x IS NOT NULL)" if fails else "[]::VARCHAR[]"
-    raw_cols = ", ".join(f"{c}: {c}" for c, _ in fields)
-    return (
-        f"conv_{entity} AS (SELECT {', '.join(typed)}, landed_at AS _load_timestamp, source_file, "
-        f"{fail_list} AS _failed, _record_key, _raw_record FROM ("
-        f"SELECT {cleaned}, landed_at, source_file, "
-        f"regexp_replace({_clean(fields[0][0])}, '^([0-9]+)\\.0+$', '\\1') AS _record_key, "
-        f"to_json(struct_pack({', '.join(f'{c} := f.{c}' for c, _ in fields)}, source_file := f.source_file, "
-        f"landed_at := strftime(f.landed_at, '%Y-%m-%d %H:%M:%S.%f'))) AS _raw_record "
-        f"FROM {feed} f) t)"
-    )
-
-
-def _raw_cte(entity: str) -> str:
-    cols = ", ".join(c for c, _ in _ENTITIES[entity][1])
-    return f"raw_{entity} AS (SELECT {cols}, _load_timestamp, source_file FROM conv_{entity} WHERE len(_failed) = 0)"
-
-
-def _newest_order(entity: str, with_load: bool = True) -> str:
-    rest = [c for c, _ in _ENTITIES[entity][1][1:]]
-    cols = (["_load_timestamp"] if with_load else []) + ["source_file"] + rest
-    return ", ".join(f"{c} DESC NULLS LAST" for c in cols)
-
-
-def _surv_cte(entity: str) -> str:
-    key = _ENTITIES[entity][1][0][0]
-    return (f"surv_{entity} AS (SELECT * EXCLUDE (_rn) FROM (SELECT *, row_number() OVER "
-            f"(PARTITION BY {key} ORDER BY {_newest_order(entity)}) AS _rn FROM raw_{entity}) WHERE _rn = 1)")
-
-
-def _val_cte(entity: str) -> str:
-    cols = ", ".join(c for c, _ in _ENTITIES[entity][1])
-    return f"val_{entity} AS (SELECT {cols}, _load_timestamp FROM surv_{entity} WHERE {_RULES[entity]})"
-
-
-def _inc_cte(entity: str) -> str:
-    key = _ENTITIES[entity][1][0][0]
-    cols = ", ".join(c for c, _ in _ENTITIES[entity][1])
-    return (f"inc_{entity} AS (SELECT {cols}, _load_timestamp FROM (SELECT *, row_number() OVER "
-            f"(PARTITION BY {key}, _load_timestamp ORDER BY {_newest_order(entity, False)}) AS _rn "
-            f"FROM raw_{entity}) WHERE _rn = 1 AND {_RULES[entity]})")
-
-
-_CURATED = """
-cust_seq AS (
-  SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY _load_timestamp) AS seq FROM inc_customers
-),
-cust_walk AS (
-  SELECT customer_id, seq, name AS v_name, city AS v_city, true AS opens FROM cust_seq WHERE seq = 1
-  UNION ALL
-  SELECT s.customer_id, s.seq,
-         CASE WHEN coalesce(s.name <> w.v_name, false) OR coalesce(s.city <> w.v_city, false)
-              THEN s.name ELSE w.v_name END,
-         CASE WHEN coalesce(s.name <> w.v_name, false) OR coalesce(s.city <> w.v_city, false)
-              THEN s.city ELSE w.v_city END,
-         coalesce(s.name <> w.v_name, false) OR coalesce(s.city <> w.v_city, false)
-  FROM cust_walk w JOIN cust_seq s ON s.customer_id = w.customer_id AND s.seq = w.seq + 1
-),
-cust_versions AS (
-  SELECT s.customer_id, s.name, s.city, s.signup_date, s._load_timestamp AS effective_start,
-         lead(s._load_timestamp) OVER (PARTITION BY s.customer_id ORDER BY s._load_timestamp) AS effective_end
-  FROM cust_walk w JOIN cust_seq s ON s.customer_id = w.customer_id AND s.seq = w.seq
-  WHERE w.opens
-),
-dim_customers AS (
-  SELECT row_number() OVER (ORDER BY effective_start, substr(md5(customer_id), 1, 1), customer_id) AS customer_sk,
-         customer_id, name, city, signup_date, effective_start, effective_end,
-         effective_end IS NULL AS is_current
-  FROM cust_versions
-),
-dim_products AS (
-  SELECT row_number() OVER (ORDER BY first_seen, substr(md5(product_id), 1, 1), product_id) AS product_sk,
-         product_id, product_name, category, price
-  FROM (
-    SELECT product_id, product_name, category, price,
-           min(_load_timestamp) OVER (PARTITION BY product_id) AS first_seen,
-           row_number() OVER (PARTITION BY product_id ORDER BY _load_timestamp DESC) AS rn
-    FROM inc_products
-  ) WHERE rn = 1
-),
-fact_lines AS (
-  SELECT o.order_id, i.order_item_id, o.customer_id, i.product_id, c.customer_sk, p.product_sk,
-         o.order_date, i.quantity, CAST(o.total_amount AS DECIMAL(18,0)) AS total_amount,
-         o.total_amount AS order_total
-  FROM val_orders o
-  LEFT JOIN val_order_items i ON i.order_id = o.order_id
-  LEFT JOIN (SELECT customer_id, customer_sk FROM dim_customers WHERE is_current) c ON c.customer_id = o.customer_id
-  LEFT JOIN dim_products p ON p.product_id = i.product_id
-),
-fact AS (
-  SELECT order_id, order_item_id, customer_id, product_id, customer_sk, product_sk, order_date, quantity,
-         total_amount
-  FROM fact_lines
-),
-customer_mart AS (SELECT * FROM dim_customers WHERE is_current),
-order_mart AS (
-  SELECT f.order_id, f.order_item_id, c.customer_id, p.product_id, f.order_date, f.quantity, f.total_amount,
-         CASE WHEN f.quantity <> 0 THEN CAST(f.total_amount AS DOUBLE) / f.quantity END AS price_per_unit
-  FROM fact f JOIN dim_customers c ON c.customer_sk = f.customer_sk
-  JOIN dim_products p ON p.product_sk = f.product_sk
-),
-product_mart AS (
-  SELECT p.product_id, p.product_name, p.category, f.order_date AS sales_date,
-         count(DISTINCT f.order_id) AS total_orders, CAST(sum(f.quantity) AS BIGINT) AS total_quantity_sold,
-         CAST(sum(f.total_amount) AS DECIMAL(38,0)) AS total_revenue
-  FROM dim_products p LEFT JOIN fact f ON f.product_sk = p.product_sk
-  GROUP BY ALL
-),
-thresholds AS (
-  SELECT 'total_amount' AS metric, count(total_amount) AS n, avg(CAST(total_amount AS DOUBLE)) AS mean,
-         stddev_samp(CAST(total_amount AS DOUBLE)) AS stddev, 1.5 AS flat FROM fact
-  UNION ALL
-  SELECT 'quantity', count(quantity), avg(CAST(quantity AS DOUBLE)), stddev_samp(CAST(quantity AS DOUBLE)), 2.0
-  FROM fact
-),
-thresholds_final AS (
-  SELECT metric, n, mean, stddev,
-         CASE WHEN stddev IS NULL OR stddev = 0 THEN mean * flat ELSE mean + 2 * stddev END AS threshold
-  FROM thresholds
-),
-hov AS (
-  SELECT 'HIGH_ORDER_VALUE' AS anomaly_type, f.order_id AS business_key, f.order_item_id,
-         CAST(f.total_amount AS DECIMAL(18,0)) AS metric_value, CAST(t.threshold AS DECIMAL(18,0)) AS threshold_value,
-         'YES' AS anomaly_flag, 'Order value anomaly' AS anomaly_reason
-  FROM fact f, thresholds_final t
-  WHERE t.metric = 'total_amount' AND CAST(f.total_amount AS DOUBLE) > t.threshold
-),
-hq AS (
-  SELECT 'HIGH_QUANTITY' AS anomaly_type, f.order_id AS business_key, f.order_item_id,
-         CAST(f.quantity AS DECIMAL(18,0)) AS metric_value, CAST(t.threshold AS DECIMAL(18,0)) AS threshold_value,
-         'YES' AS anomaly_flag, 'Quantity anomaly' AS anomaly_reason
-  FROM fact f, thresholds_final t
-  WHERE t.metric = 'quantity' AND CAST(f.quantity AS DOUBLE) > t.threshold
-),
-top_orders AS (
-  SELECT 'TOP_10_PERCENT_ORDERS' AS anomaly_type, order_id AS business_key, order_item_id,
-         CAST(total_amount AS DECIMAL(18,0)) AS metric_value, CAST(NULL AS DECIMAL(18,0)) AS threshold_value,
-         'YES' AS anomaly_flag, 'Top 10% highest orders' AS anomaly_reason
-  FROM (SELECT *, row_number() OVER (ORDER BY total_amount DESC, order_id ASC, order_item_id ASC NULLS FIRST) AS pos,
-               count(*) OVER () AS n FROM fact)
-  WHERE pos <= ceil(n / 10.0)
-),
-activity_counts AS (
-  SELECT customer_id, count(*) AS events FROM val_user_activity WHERE customer_id IS NOT NULL GROUP BY 1
-),
-activity_threshold AS (
-  SELECT CASE WHEN stddev_samp(events) IS NULL OR stddev_samp(events) = 0 THEN avg(events) * 2.0
-              ELSE avg(events) + 2 * stddev_samp(events) END AS threshold
-  FROM activity_counts
-),
-hca AS (
-  SELECT 'HIGH_CUSTOMER_ACTIVITY' AS anomaly_type, a.customer_id AS business_key,
-         CAST(a.events AS DECIMAL(18,0)) AS metric_value, CAST(t.threshold AS DECIMAL(18,0)) AS threshold_value,
-         'YES' AS anomaly_flag, 'Customer activity anomaly' AS anomaly_reason
-  FROM activity_counts a, activity_threshold t WHERE a.events > t.threshold
-),
-run_time AS (
-  SELECT max(landed_at) AS detected_at FROM (
-    SELECT landed_at FROM order_feed UNION ALL SELECT landed_at FROM order_item_feed
-    UNION ALL SELECT landed_at FROM customer_feed UNION ALL SELECT landed_at FROM product_feed
-    UNION ALL SELECT landed_at FROM activity_feed)
-),
-anomaly_log AS (
-  SELECT sha256(to_json([h.anomaly_type, h.business_key, h.order_item_id])) AS anomaly_id,
-         h.*, r.detected_at
-  FROM (SELECT * FROM hov UNION ALL SELECT * FROM hq UNION ALL SELECT * FROM top_orders
-        UNION ALL SELECT anomaly_type, business_key, CAST(NULL AS VARCHAR) AS order_item_id, metric_value,
-                         threshold_value, anomaly_flag, anomaly_reason FROM hca) h, run_time r
-),
-anomaly_mart AS (
-  SELECT *, CAST(CASE WHEN anomaly_flag = 'YES' THEN 1 ELSE 0 END AS INTEGER) AS anomaly_indicator FROM anomaly_log
-),
-c360_base AS (
-  SELECT c.customer_id, c.name, c.city, c.signup_date,
-         coalesce(o.total_orders, 0) AS total_orders, o.total_spent, o.avg_order_value,
-         coalesce(o.last_order, c.signup_date) AS last_order_date,
-         coalesce(a.anomaly_count, 0) AS anomaly_count
-  FROM customer_mart c
-  LEFT JOIN (SELECT customer_id, count(DISTINCT order_id) AS total_orders,
-                    CAST(sum(total_amount) AS DOUBLE) AS total_spent,
-                    avg(CAST(total_amount AS DOUBLE)) AS avg_order_value, max(order_date) AS last_order
-             FROM order_mart GROUP BY 1) o ON o.customer_id = c.customer_id
-  LEFT JOIN (SELECT customer_id, count(DISTINCT anomaly_id) AS anomaly_count FROM (
-               SELECT om.customer_id, am.anomaly_id FROM anomaly_mart am
-               JOIN (SELECT DISTINCT customer_id, order_id FROM order_mart) om ON om.order_id = am.business_key
-               WHERE am.anomaly_type IN ('HIGH_ORDER_VALUE', 'HIGH_QUANTITY', 'TOP_10_PERCENT_ORDERS')
-               UNION ALL
-               SELECT business_key, anomaly_id FROM anomaly_mart WHERE anomaly_type = 'HIGH_CUSTOMER_ACTIVITY'
-             ) GROUP BY 1) a ON a.customer_id = c.customer_id
-),
-customer_360 AS (
-  SELECT customer_id, name, city, signup_date, total_orders,
-         coalesce(total_spent, (SELECT avg(total_spent) FROM c360_base)) AS total_spent,
-         coalesce(avg_order_value, (SELECT avg(avg_order_value) FROM c360_base)) AS avg_order_value,
-         last_order_date, anomaly_count
-  FROM c360_base
-),
-customer_segmentation AS (
-  SELECT customer_id, name, total_orders, total_spent,
-         CASE WHEN total_spent > 10000 THEN 'HIGH VALUE'
-              WHEN total_spent BETWEEN 5000 AND 10000 THEN 'MEDIUM VALUE' ELSE 'LOW VALUE' END AS value_segment,
-         CASE WHEN total_orders >= 10 THEN 'FREQUENT' ELSE 'OCCASIONAL' END AS frequency_segment
-  FROM customer_360
-),
-sales_insights AS (
-  SELECT product_id, product_name, category, CAST(sum(total_quantity_sold) AS BIGINT) AS total_quantity,
-         CAST(sum(total_revenue) AS DECIMAL(38,0)) AS total_revenue,
-         avg(CAST(total_revenue AS DOUBLE)) AS avg_revenue_per_day
-  FROM product_mart GROUP BY ALL
-),
-product_totals AS (
-  SELECT product_id, CAST(sum(total_quantity_sold) AS BIGINT) AS total_sold FROM product_mart GROUP BY 1
-),
-popular_products AS (
-  SELECT product_id, total_sold, CAST(product_rank AS INTEGER) AS product_rank FROM (
-    SELECT *, rank() OVER (ORDER BY total_sold DESC) AS product_rank FROM product_totals
-    WHERE total_sold IS NOT NULL)
-  WHERE product_rank <= 5
-),
-order_grain AS (
-  SELECT order_id, customer_id, order_date, CAST(total_amount AS DECIMAL(18,0)) AS total_amount FROM val_orders
-)"""
-
-
-def _prelude() -> str:
-    parts = []
-    for e in _ENTITIES:
-        parts += [_conv_cte(e), _raw_cte(e), _surv_cte(e), _val_cte(e)]
-    parts += [_inc_cte(e) for e in _ENTITIES]
-    return "WITH RECURSIVE " + ",\n".join(parts) + ",\n" + _CURATED.strip() + "\n"
-
-
-_BODIES = {
-    "raw_customers_load": "SELECT * FROM raw_customers",
-    "raw_products_load": "SELECT * FROM raw_products",
-    "raw_orders_load": "SELECT * FROM raw_orders",
-    "raw_order_items_load": "SELECT * FROM raw_order_items",
-    "raw_user_activity_load": "SELECT * FROM raw_user_activity",
-    "raw_change_capture": "SELECT * FROM raw_orders",
-    "load_quarantine": " UNION ALL ".join(
-        f"SELECT '{e}' AS entity, _record_key AS record_key, _failed AS failed_columns, "
-        f"_raw_record AS raw_record, source_file, _load_timestamp AS landed_at FROM conv_{e} WHERE len(_failed) > 0"
-        for e in _ENTITIES),
-    "validate_customers": "SELECT * FROM val_customers",
-    "validate_products": "SELECT * FROM val_products",
-    "validate_orders": "SELECT * FROM val_orders",
-    "validate_order_items": "SELECT * FROM val_order_items",
-    "validate_user_activity": "SELECT * FROM val_user_activity",
-    "customer_dimension_history": "SELECT * FROM dim_customers",
-    "product_dimension": "SELECT * FROM dim_products",
-    "dim_date": """
-        SELECT CAST(d AS DATE) AS date, CAST(year(d) AS INTEGER) AS year, CAST(month(d) AS INTEGER) AS month,
-               CAST(day(d) AS INTEGER) AS day, CAST(quarter(d) AS INTEGER) AS quarter
-        FROM (SELECT min(order_date) AS lo, max(order_date) AS hi FROM val_orders) s,
-             generate_series(CAST(s.lo AS TIMESTAMP), CAST(s.hi AS TIMESTAMP), INTERVAL 1 DAY) g(d)
-        WHERE s.lo IS NOT NULL""",
-    "fact_orders": "SELECT * FROM fact",
-    "allocated_order_lines": """
-        SELECT order_id, order_item_id, product_id, quantity,
-               CASE WHEN quantity IS NULL THEN CAST(order_total AS DOUBLE)
-                    ELSE CAST(order_total AS DOUBLE) * quantity / sum(quantity) OVER (PARTITION BY order_id)
-               END AS allocated_amount
-        FROM fact_lines""",
-    "fact_orders_point_in_time": """
-        SELECT f.order_id, f.order_item_id, f.customer_id,
-               CASE WHEN f.order_date IS NOT NULL THEN coalesce(m.effective_start, e.effective_start) END AS version_start,
-               CASE WHEN f.order_date IS NOT NULL THEN CASE WHEN m.customer_id IS NOT NULL THEN m.name ELSE e.name END END AS name,
-               CASE WHEN f.order_date IS NOT NULL THEN CASE WHEN m.customer_id IS NOT NULL THEN m.city ELSE e.city END END AS city
-        FROM fact f
-        LEFT JOIN dim_customers m ON m.customer_id = f.customer_id
-             AND m.effective_start <= CAST(f.order_date AS TIMESTAMP)
-             AND (m.effective_end IS NULL OR CAST(f.order_date AS TIMESTAMP) < m.effective_end)
-        LEFT JOIN (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY effective_start) AS rn
-                                  FROM dim_customers) WHERE rn = 1) e ON e.customer_id = f.customer_id""",
-    "product_price_history": """
-        SELECT product_id, price, _load_timestamp AS valid_from,
-               lead(_load_timestamp) OVER (PARTITION BY product_id ORDER BY _load_timestamp) AS valid_to
-        FROM (SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY _load_timestamp) AS prev,
-                     row_number() OVER (PARTITION BY product_id ORDER BY _load_timestamp) AS rn FROM inc_products)
-        WHERE rn = 1 OR prev IS DISTINCT FROM price""",
-    "anomaly_thresholds": "SELECT metric, n, mean, stddev, threshold FROM thresholds_final",
-    "high_order_value_anomalies": "SELECT * FROM hov",
-    "high_quantity_anomalies": "SELECT * FROM hq",
-    "top_decile_orders": "SELECT * FROM top_orders",
-    "high_customer_activity": "SELECT * FROM hca",
-    "anomaly_log": "SELECT * FROM anomaly_log",
-    "anomaly_mart": "SELECT * FROM anomaly_mart",
-    "anomaly_monitor": """
-        SELECT anomaly_type, CAST(sum(anomaly_indicator) AS BIGINT) AS hits,
-               count(DISTINCT business_key) AS distinct_keys, max(metric_value) AS max_metric
-        FROM anomaly_mart GROUP BY 1""",
-    "customer_mart": "SELECT * FROM customer_mart",
-    "order_mart": "SELECT * FROM order_mart",
-    "product_mart": "SELECT * FROM product_mart",
-    "customer_activity_mart": """
-        SELECT c.customer_id, c.name, c.city, f.order_date AS activity_date,
-               count(DISTINCT f.order_id) AS total_orders, CAST(sum(f.total_amount) AS DECIMAL(38,0)) AS total_spent,
-               avg(CAST(f.total_amount AS DOUBLE)) AS avg_order_value
-        FROM dim_customers c LEFT JOIN fact f ON f.customer_sk = c.customer_sk
-        GROUP BY ALL""",
-    "customer_360": "SELECT * FROM customer_360",
-    "customer_segmentation": "SELECT * FROM customer_segmentation",
-    "sales_insights": "SELECT * FROM sales_insights",
-    "churn_customers": """
-        SELECT customer_id, name, last_order_date,
-               CAST(date_diff('day', last_order_date, DATE '2025-01-01') AS INTEGER) AS days_inactive,
-               CASE WHEN date_diff('day', last_order_date, DATE '2025-01-01') > 30 THEN 'CHURNED' ELSE 'ACTIVE' END
-                 AS churn_status
-        FROM customer_360""",
-    "popular_products": "SELECT * FROM popular_products",
-    "product_recommendations": """
-        SELECT c.customer_id, p.product_id AS recommended_product
-        FROM customer_mart c CROSS JOIN popular_products p
-        WHERE NOT EXISTS (SELECT 1 FROM order_mart o WHERE o.customer_id = c.customer_id
-                          AND o.product_id = p.product_id)""",
-    "dashboard_kpis": """
-        SELECT CAST(sum(total_amount) AS DECIMAL(38,0)) AS total_revenue, count(*) AS total_orders,
-               (SELECT count(*) FROM customer_mart) AS total_customers,
-               CASE WHEN count(*) > 0 THEN CAST(sum(total_amount) AS DOUBLE) / count(*) END AS avg_order_value
-        FROM order_grain""",
-    "revenue_trend_monthly": """
-        SELECT CAST(date_trunc('month', order_date) AS DATE) AS month,
-               CAST(sum(total_amount) AS DECIMAL(38,0)) AS revenue, count(*) AS orders
-        FROM order_grain GROUP BY 1""",
-    "segment_distribution": """
-        SELECT value_segment, count(*) AS customers,
-               count(*) / (SELECT count(*) FROM customer_segmentation) AS share
-        FROM customer_segmentation GROUP BY 1""",
-    "top_products_by_revenue": """
-        SELECT CAST(position AS INTEGER) AS position, product_id, product_name, category, total_revenue FROM (
-          SELECT *, row_number() OVER (ORDER BY total_revenue DESC NULLS LAST, product_id) AS position
-          FROM sales_insights) WHERE position <= 10""",
-    "city_monthly_revenue": """
-        SELECT c.city, CAST(date_trunc('month', g.order_date) AS DATE) AS month,
-               CAST(sum(g.total_amount) AS DECIMAL(38,0)) AS revenue, count(*) AS orders,
-               count(DISTINCT g.customer_id) AS customers
-        FROM order_grain g JOIN customer_mart c ON c.customer_id = g.customer_id
-        GROUP BY 1, 2""",
-    "category_revenue_share": """
-        SELECT year, category, revenue, revenue / sum(revenue) OVER (PARTITION BY year) AS share FROM (
-          SELECT CAST(year(f.order_date) AS INTEGER) AS year, p.category, sum(f.amount) AS revenue
-          FROM (SELECT *, CAST(order_total AS DOUBLE) * quantity
-                          / sum(quantity) OVER (PARTITION BY order_id) AS amount FROM fact_lines) f
-          JOIN dim_products p ON p.product_sk = f.product_sk
-          WHERE f.quantity IS NOT NULL AND f.order_date IS NOT NULL
-          GROUP BY 1, 2)""",
-    "category_daily_sales": """
-        SELECT p.category, f.order_date, CAST(sum(f.quantity) AS BIGINT) AS units,
-               count(DISTINCT f.order_id) AS orders, CAST(sum(f.total_amount) AS DECIMAL(38,0)) AS revenue
-        FROM fact f JOIN dim_products p ON p.product_sk = f.product_sk
-        GROUP BY 1, 2""",
-    "customer_cohort_retention": """
-        WITH members AS (
-          SELECT customer_id, CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month
-          FROM customer_mart WHERE signup_date IS NOT NULL),
-        sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM members GROUP BY 1),
-        active AS (
-          SELECT m.cohort_month, m.customer_id,
-                 CAST((year(o.order_date) * 12 + month(o.order_date))
-                      - (year(m.cohort_month) * 12 + month(m.cohort_month)) AS INTEGER) AS month_offset
-          FROM members m JOIN order_mart o ON o.customer_id = m.customer_id WHERE o.order_date IS NOT NULL)
-        SELECT a.cohort_month, a.month_offset, s.cohort_size, count(DISTINCT a.customer_id) AS active_customers,
-               count(DISTINCT a.customer_id) / s.cohort_size AS retention
-        FROM active a JOIN sizes s USING (cohort_month)
-        WHERE a.month_offset >= 0
-        GROUP BY a.cohort_month, a.month_offset, s.cohort_size""",
-    "rfm_scores": """
-        WITH per_order AS (
-          SELECT customer_id, order_id, max(order_date) AS d, max(total_amount) AS t FROM order_mart
-          WHERE customer_id IN (SELECT customer_id FROM customer_mart) GROUP BY 1, 2),
-        c AS (
-          SELECT customer_id, CAST(date_diff('day', max(d), DATE '2025-01-01') AS INTEGER) AS recency_days,
-                 count(*) AS frequency, CAST(sum(t) AS DECIMAL(38,0)) AS monetary
-          FROM per_order GROUP BY 1),
-        n AS (SELECT count(*) AS n FROM c)
-        SELECT customer_id, recency_days, frequency, monetary,
-               CAST(5 - floor((row_number() OVER (ORDER BY recency_days ASC NULLS LAST, customer_id) - 1) * 5 / n) AS INTEGER) AS r_score,
-               CAST(5 - floor((row_number() OVER (ORDER BY frequency DESC, customer_id) - 1) * 5 / n) AS INTEGER) AS f_score,
-               CAST(5 - floor((row_number() OVER (ORDER BY monetary DESC, customer_id) - 1) * 5 / n) AS INTEGER) AS m_score
-        FROM c, n""",
-    "signup_to_first_order": """
-        SELECT c.customer_id, c.signup_date, min(o.order_date) AS first_order_date,
-               CAST(date_diff('day', c.signup_date, min(o.order_date)) AS INTEGER) AS days_to_first_order
-        FROM customer_mart c JOIN order_mart o ON o.customer_id = c.customer_id
-        WHERE o.order_date IS NOT NULL GROUP BY 1, 2""",
-    "browsers_without_orders": """
-        SELECT customer_id, count(*) AS events, max(activity_time) AS last_activity_time
-        FROM val_user_activity
-        WHERE customer_id IN (SELECT customer_id FROM customer_mart)
-          AND customer_id NOT IN (SELECT customer_id FROM val_orders WHERE customer_id IS NOT NULL)
-        GROUP BY 1""",
-    "daily_activity_counts": """
-        SELECT customer_id, CAST(activity_time AS DATE) AS day, lower(trim(activity_type)) AS activity_type,
-               count(*) AS events
-        FROM val_user_activity GROUP BY 1, 2, 3""",
-    "customer_sessions": """
-        WITH ev AS (
-          SELECT customer_id, activity_time, lower(trim(activity_type)) = 'purchase' AS purchase,
-                 lag(activity_time) OVER (PARTITION BY customer_id ORDER BY activity_time) AS prev
-          FROM val_user_activity WHERE customer_id IS NOT NULL),
-        marked AS (
-          SELECT *, sum(CASE WHEN prev IS NULL OR activity_time > prev + INTERVAL 30 MINUTE THEN 1 ELSE 0 END)
-                      OVER (PARTITION BY customer_id ORDER BY activity_time
-                            ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session
-          FROM ev)
-        SELECT customer_id, min(activity_time) AS session_start, max(activity_time) AS session_end,
-               count(*) AS events, CAST(sum(CASE WHEN purchase THEN 1 ELSE 0 END) AS BIGINT) AS purchases
-        FROM marked GROUP BY customer_id, session""",
-    "frequently_bought_together": """
-        WITH b AS (SELECT DISTINCT order_id, product_id FROM order_mart WHERE product_id IS NOT NULL)
-        SELECT a.product_id AS product_a, c.product_id AS product_b, count(*) AS orders_together
-        FROM b a JOIN b c ON a.order_id = c.order_id AND a.product_id < c.product_id
-        GROUP BY 1, 2 HAVING count(*) >= 3""",
-    "dq_exception_summary": """
-        WITH failing AS (
-          SELECT * FROM (
-            SELECT 'customers' AS t, customer_id AS k, [CASE WHEN customer_id IS NULL THEN 'NULL_CHECK:customer_id' END,
-                    CASE WHEN name IS NULL THEN 'NULL_CHECK:name' END] AS f FROM surv_customers
-            UNION ALL SELECT 'products', product_id, [CASE WHEN product_id IS NULL THEN 'NULL_CHECK:product_id' END,
-                    CASE WHEN NOT coalesce(price > 0, false) THEN 'VALUE_CHECK:price' END] FROM surv_products
-            UNION ALL SELECT 'orders', order_id, [CASE WHEN order_id IS NULL THEN 'NULL_CHECK:order_id' END,
-                    CASE WHEN NOT coalesce(total_amount >= 0, false) THEN 'VALUE_CHECK:total_amount' END] FROM surv_orders
-            UNION ALL SELECT 'order_items', order_item_id,
-                    [CASE WHEN NOT coalesce(quantity > 0, false) THEN 'VALUE_CHECK:quantity' END] FROM surv_order_items
-            UNION ALL SELECT 'user_activity', activity_id,
-                    [CASE WHEN activity_time IS NULL THEN 'NULL_CHECK:activity_time' END] FROM surv_user_activity)),
-        rows AS (
-          SELECT t, k, split_part(x, ':', 1) AS error_type, split_part(x, ':', 2) AS failed_column
-          FROM (SELECT t, k, unnest(f) AS x FROM failing) WHERE x IS NOT NULL
-          UNION ALL
-          SELECT entity, record_key, 'VALUE_CHECK', unnest(failed_columns) FROM (""" + " UNION ALL ".join(
-        f"SELECT '{e}' AS entity, _record_key AS record_key, _failed AS failed_columns FROM conv_{e} "
-        f"WHERE len(_failed) > 0" for e in _ENTITIES) + """)
-          UNION ALL
-          SELECT 'orders', order_id, 'REFERENCE', 'customer_id' FROM val_orders
-            WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM val_customers)
-          UNION ALL
-          SELECT 'order_items', order_item_id, 'REFERENCE', 'order_id' FROM val_order_items
-            WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM val_orders)
-          UNION ALL
-          SELECT 'order_items', order_item_id, 'REFERENCE', 'product_id' FROM val_order_items
-            WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM val_products)
-          UNION ALL
-          SELECT 'user_activity', activity_id, 'REFERENCE', 'customer_id' FROM val_user_activity
-            WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM val_customers))
-        SELECT t AS source_table, error_type, failed_column, count(*) AS exceptions, count(DISTINCT k) AS distinct_keys
-        FROM rows GROUP BY 1, 2, 3""",
-    "referential_integrity_report": """
-        SELECT 'orders.customer_id' AS edge, order_id AS child_key, customer_id AS missing_key FROM val_orders
-          WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM val_customers)
-        UNION ALL
-        SELECT 'order_items.order_id', order_item_id, order_id FROM val_order_items
-          WHERE order_id IS NOT NULL AND order_id NOT IN (SELECT order_id FROM val_orders)
-        UNION ALL
-        SELECT 'order_items.product_id', order_item_id, product_id FROM val_order_items
-          WHERE product_id IS NOT NULL AND product_id NOT IN (SELECT product_id FROM val_products)
-        UNION ALL
-        SELECT 'user_activity.customer_id', activity_id, customer_id FROM val_user_activity
-          WHERE customer_id IS NOT NULL AND customer_id NOT IN (SELECT customer_id FROM val_customers)""",
-    "dq_reconciliation": " UNION ALL ".join(f"""
-        SELECT '{e}' AS entity, (SELECT count(*) FROM conv_{e}) AS feed_rows,
-               (SELECT count(*) FROM conv_{e} WHERE len(_failed) > 0) AS skipped_on_load,
-               (SELECT count(*) FROM raw_{e}) - (SELECT count(*) FROM surv_{e}) AS superseded,
-               (SELECT count(*) FROM surv_{e}) - (SELECT count(*) FROM val_{e}) AS failed_rules,
-               (SELECT count(*) FROM val_{e}) AS accepted""" for e in _ENTITIES),
-    "feed_duplicate_profile": " UNION ALL ".join(f"""
-        SELECT '{e}' AS entity, (SELECT count(*) FROM raw_{e}) AS rows,
-               (SELECT count(*) FROM (SELECT DISTINCT * FROM raw_{e})) AS distinct_rows,
-               (SELECT count(*) FROM (SELECT DISTINCT {', '.join(c for c, _ in f)} FROM raw_{e})) AS distinct_records,
-               (SELECT count(DISTINCT {f[0][0]}) FROM raw_{e}) AS distinct_keys,
-               (SELECT count(*) FROM (SELECT {f[0][0]} FROM (SELECT DISTINCT {', '.join(c for c, _ in f)} FROM raw_{e})
-                                     WHERE {f[0][0]} IS NOT NULL GROUP BY 1 HAVING count(*) >= 2)) AS changed_keys"""
-                                     for e, (_, f) in _ENTITIES.items()),
-    "late_data_report": """
-        SELECT entity, landing_date, count(*) AS rows, count(*) FILTER (WHERE delay > 2) AS late_rows,
-               CAST(max(delay) AS INTEGER) AS max_delay_days
-        FROM (
-          SELECT 'orders' AS entity, CAST(_load_timestamp AS DATE) AS landing_date,
-                 date_diff('day', order_date, CAST(_load_timestamp AS DATE)) AS delay
-          FROM raw_orders WHERE order_date IS NOT NULL
-          UNION ALL
-          SELECT 'user_activity', CAST(_load_timestamp AS DATE),
-                 date_diff('day', CAST(activity_time AS DATE), CAST(_load_timestamp AS DATE))
-          FROM raw_user_activity WHERE activity_time IS NOT NULL)
-        GROUP BY 1, 2""",
-}
+def names() -> list[str]:
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != LAYERS)
 
 
 def all_reference_sql() -> dict[str, str]:
     """Dataset name -> one DuckDB statement over the feed tables."""
-    prelude = _prelude()
-    out = {}
-    for name, body in _BODIES.items():
-        body = body.strip()
-        if body.startswith("WITH "):
-            out[name] = prelude.rstrip() + ",\n" + body[len("WITH "):]
-        else:
-            out[name] = prelude + body
-    return out
+    return {name: statement(name) for name in names()}
 
 
 def prelude_with(extra_ctes: dict[str, str], body: str) -> str:
     """The shared definitions plus `extra_ctes`, then `body`."""
-    prelude = _prelude().rstrip()
     extra = "".join(f",\n{name} AS ({sql})" for name, sql in extra_ctes.items())
-    return prelude + extra + "\n" + body.strip()
+    return _join(_text(LAYERS) + extra, body.strip())

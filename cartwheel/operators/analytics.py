@@ -12,13 +12,16 @@ from .marts import SUM_TYPE
 from .numbering import materialize, top_ranks
 
 
-def customer_360(customers: DataFrame, orders: DataFrame, anomalies: DataFrame, impute: bool = True) -> DataFrame:
+def customer_360(customers: DataFrame, orders: DataFrame, anomalies: DataFrame, impute: bool = True,
+                 anomaly_link: str = "order") -> DataFrame:
     """One profile per current customer.
 
     Orders and anomalies are aggregated per customer before they meet the
     customer rows.  Order anomalies link to a customer through the order,
-    activity anomalies through the customer key.  With `impute`, a NULL spend
-    or average becomes the unweighted mean over customers.
+    activity anomalies through the customer key; `anomaly_link="business_key"`
+    instead matches every anomaly's business key to the customer id as text.
+    With `impute`, a NULL spend or average becomes the unweighted mean over
+    customers.
     """
     per_customer = orders.groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("total_orders"),
@@ -31,8 +34,10 @@ def customer_360(customers: DataFrame, orders: DataFrame, anomalies: DataFrame,
         "anomaly_id", F.col("business_key").alias("order_id")).join(customer_orders, "order_id")
     activity_hits = anomalies.filter(F.col("anomaly_type") == HIGH_ACTIVITY[0]).select(
         "anomaly_id", F.col("business_key").alias("customer_id"))
-    hits = order_hits.select("customer_id", "anomaly_id").unionByName(activity_hits).groupBy("customer_id").agg(
-        F.count_distinct("anomaly_id").alias("anomaly_count"))
+    linked = order_hits.select("customer_id", "anomaly_id").unionByName(activity_hits)
+    if anomaly_link == "business_key":
+        linked = anomalies.select(F.col("business_key").alias("customer_id"), "anomaly_id")
+    hits = linked.groupBy("customer_id").agg(F.count_distinct("anomaly_id").alias("anomaly_count"))
     profile = (
         customers.select("customer_id", "name", "city", "signup_date")
         .join(per_customer, "customer_id", "left")
@@ -86,10 +91,19 @@ def churn_customers(c360: DataFrame, as_of: dt.date | str = "2025-01-01", days:
     )
 
 
-def popular_products(product_mart: DataFrame, k: int = 5) -> DataFrame:
-    """Products in the top k competition ranks by units sold; unsold excluded."""
+def popular_products(product_mart: DataFrame, k: int = 5, unsold: str = "exclude") -> DataFrame:
+    """Products in the top k competition ranks by units sold.
+
+    Unsold products (NULL units) are excluded; with `unsold="first"` they
+    rank ahead of every sold product instead, as a descending sort with
+    NULLs first would place them.
+    """
     sold = product_mart.groupBy("product_id").agg(F.sum("total_quantity_sold").cast("bigint").alias("total_sold"))
-    return top_ranks(sold, "total_sold", k, "product_rank").select("product_id", "total_sold", "product_rank")
+    if unsold != "first":
+        return top_ranks(sold, "total_sold", k, "product_rank").select("product_id", "total_sold", "product_rank")
+    key = F.coalesce(F.col("total_sold"), F.lit(2**62)).alias("_key")
+    ranked = top_ranks(sold.select("*", key), "_key", k, "product_rank")
+    return ranked.select("product_id", "total_sold", "product_rank")
 
 
 def product_recommendations(customers: DataFrame, orders: DataFrame, popular: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def increment_sources(raw: DataFrame, entity: str) -> DataFrame:
     return passing(survivors(raw, entity, per_increment=True), entity)
 
 
-def customer_version_starts(sources: DataFrame) -> DataFrame:
+def customer_version_starts(sources: DataFrame, null_safe: bool = False) -> DataFrame:
     """Marks the source rows that open a new customer version.
 
     A row opens a version when its key has no version yet, or when name or
@@ -39,8 +39,17 @@ def customer_version_starts(sources: DataFrame) -> DataFrame:
     version opens at each non-NULL city that differs from the last non-NULL
     city of the run.  This turns the sequential rule into window functions
     over each key's increments.
+
+    With `null_safe`, a change to or from NULL also opens a version; every
+    non-opening row then equals its version, so a row opens exactly when its
+    name or city differs null-safely from the previous row of its key.
     """
     by_time = Window.partitionBy("customer_id").orderBy(LOAD_TS)
+    if null_safe:
+        first = F.lag("name").over(by_time).isNull()
+        differs = ~F.lag("name").over(by_time).eqNullSafe(F.col("name")) | \
+            ~F.lag("city").over(by_time).eqNullSafe(F.col("city"))
+        return sources.withColumn("_opens", first | differs)
     prev_name = F.lag("name").over(by_time)
     s = sources.withColumn("_name_start", prev_name.isNull() | (F.col("name") != prev_name))
     s = s.withColumn(
@@ -53,7 +62,7 @@ def customer_version_starts(sources: DataFrame) -> DataFrame:
     return s.withColumn("_opens", F.col("_name_start") | F.coalesce(city_change, F.lit(False)))
 
 
-def customer_history(raw_customers: DataFrame) -> DataFrame:
+def customer_history(raw_customers: DataFrame, null_safe: bool = False) -> DataFrame:
     """Type 2 customer dimension built from all increments of the raw load.
 
     One row per version with [effective_start, effective_end) intervals that
@@ -63,7 +72,7 @@ def customer_history(raw_customers: DataFrame) -> DataFrame:
     existing versions never change as later increments arrive.
     """
     sources = increment_sources(raw_customers, "customers")
-    opens = customer_version_starts(sources).filter("_opens")
+    opens = customer_version_starts(sources, null_safe).filter("_opens")
     next_start = F.lead(LOAD_TS).over(Window.partitionBy("customer_id").orderBy(LOAD_TS))
     versions = opens.select(
         "customer_id", "name", "city", "signup_date",
@@ -131,7 +140,7 @@ def _next_keys(new_rows: DataFrame, existing: DataFrame, sk: str, order: list[st
     return numbered.withColumn(sk, base + F.col("_n")).drop("_n")
 
 
-def scd2_apply(dim: DataFrame, source: DataFrame, run_ts) -> DataFrame:
+def scd2_apply(dim: DataFrame, source: DataFrame, run_ts, null_safe: bool = False) -> DataFrame:
     """One type 2 step: close changed current versions and open new ones.
 
     `source` has one passing row per customer key.  Keys missing from the
@@ -141,10 +150,14 @@ def scd2_apply(dim: DataFrame, source: DataFrame, run_ts) -> DataFrame:
     ts = F.lit(run_ts).cast("timestamp_ntz")
     current = dim.filter("is_current")
     history = dim.filter(~F.col("is_current"))
-    s = source.select("customer_id", "name", "city", "signup_date")
+    s = source.select("customer_id", "name", "city", "signup_date").withColumn("_in_source", F.lit(True))
     matched = current.alias("d").join(s.alias("s"), "customer_id", "left")
-    changed = F.coalesce(
-        (F.col("d.name") != F.col("s.name")) | (F.col("d.city") != F.col("s.city")), F.lit(False))
+    if null_safe:
+        changed = F.coalesce(F.col("s._in_source"), F.lit(False)) & (
+            ~F.col("d.name").eqNullSafe(F.col("s.name")) | ~F.col("d.city").eqNullSafe(F.col("s.city")))
+    else:
+        changed = F.coalesce(
+            (F.col("d.name") != F.col("s.name")) | (F.col("d.city") != F.col("s.city")), F.lit(False))
     flagged = matched.select("customer_id", *[F.col(f"d.{c}") for c in CUSTOMER_DIM_COLUMNS if c != "customer_id"],
                              changed.alias("_changed"))
     kept = flagged.filter(~F.col("_changed")).select(*CUSTOMER_DIM_COLUMNS)

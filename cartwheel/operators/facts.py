@@ -17,14 +17,16 @@ FACT_COLUMNS = [
 AMOUNT_TYPE = "decimal(18,0)"
 
 
-def fact_lines(orders: DataFrame, items: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def fact_lines(orders: DataFrame, items: DataFrame, customers: DataFrame, products: DataFrame,
+               amount_scale: int = 0) -> DataFrame:
     """Fact rows plus the unrounded `order_total`.
 
     Orders left-join their lines (an order without lines keeps one row with
     NULL line fields; lines of unvalidated orders drop out), then the current
     customer version and the product, each by business key.  Unresolved
     references give NULL surrogate keys.  The order total is rounded half away
-    from zero to whole units and repeated on each line.
+    from zero to `amount_scale` decimals (whole units by default) and repeated
+    on each line.
     """
     o = orders.select("order_id", "customer_id", "order_date", F.col("total_amount").alias("order_total"))
     i = items.select("order_item_id", "order_id", "product_id", "quantity")
@@ -32,7 +34,8 @@ def fact_lines(orders: DataFrame, items: DataFrame, customers: DataFrame, produc
     prods = products.select("product_id", "product_sk")
     lines = o.join(i, "order_id", "left")
     resolved = lines.join(current, "customer_id", "left").join(prods, "product_id", "left")
-    return resolved.withColumn("total_amount", F.col("order_total").cast(AMOUNT_TYPE)).select(
+    amount_type = AMOUNT_TYPE if amount_scale == 0 else f"decimal(18,{int(amount_scale)})"
+    return resolved.withColumn("total_amount", F.col("order_total").cast(amount_type)).select(
         *FACT_COLUMNS, "order_total")
 
 

@@ -17,18 +17,21 @@ from ..schemas import ENTITIES, LOAD_TS, SOURCE_FILE
 _FAILED = "_failed_columns"
 
 
-def convert(feed: DataFrame, entity: str) -> DataFrame:
+def convert(feed: DataFrame, entity: str, normalize_keys: bool = True) -> DataFrame:
     """Landed rows with typed fields, landing time and conversion results.
 
     Output: the entity's raw columns plus `_converts` (every non-NULL field
     matches its type), `_failed_columns` (names of the failing fields, in
     schema order), `_raw_record` (the untouched landed row as JSON, NULLs
     kept) and `_record_key` (the normalised first field).  The last three are
-    only evaluated for rows that reach the quarantine.
+    only evaluated for rows that reach the quarantine.  With `normalize_keys`
+    off, keys keep their landed spelling, so '12.0' and '12' stay different
+    keys, as text comparison of the landed files would have them.
     """
     e = ENTITIES[entity]
     cleaned = {c: clean_text(F.col(c)) for c in e.columns}
-    values = {c: typed(kind, cleaned[c]) for c, kind in e.fields}
+    values = {c: typed(kind, cleaned[c]) if normalize_keys or kind != "key" else cleaned[c]
+              for c, kind in e.fields}
     checked = [c for c, kind in e.fields if kind not in ("key", "text")]
     fails = {c: cleaned[c].isNotNull() & values[c].isNull() for c in checked}
     converts = F.lit(True)
@@ -70,5 +73,5 @@ def quarantine(converted: DataFrame, entity: str) -> DataFrame:
     )
 
 
-def load_raw(feed: DataFrame, entity: str) -> DataFrame:
-    return raw_table(convert(feed, entity), entity)
+def load_raw(feed: DataFrame, entity: str, normalize_keys: bool = True) -> DataFrame:
+    return raw_table(convert(feed, entity, normalize_keys), entity)

@@ -138,10 +138,27 @@ def frequently_bought_together(orders: DataFrame, min_support: int = 3) -> DataF
         F.col("orders_together") >= min_support)
 
 
+def distinct_estimate(df: DataFrame, groups: list, col: str, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+    """Distinct `col` values per group: HyperLogLog, made exact where it is small.
+
+    A sketch per group travels through the shuffle instead of the values.
+    Where the sketch estimates fewer than `exact_below` values, a single
+    register collision would already be a visible relative error, so those
+    groups are counted exactly; their (group, value) pairs are few by
+    definition, and only those groups' rows take part in the exact pass.
+    """
+    estimate = df.groupBy(*groups).agg(F.approx_count_distinct(col, rsd).alias("_approx"))
+    small = estimate.filter(F.col("_approx") < exact_below).select(*groups)
+    exact = df.join(small, groups, "left_semi").groupBy(*groups).agg(F.count_distinct(col).alias("_exact"))
+    return estimate.join(exact, groups, "left").select(
+        *groups, F.coalesce(F.col("_exact"), F.col("_approx")).cast("double").alias("_estimate"))
+
+
 def approx_daily_active_customers(activity: DataFrame, rsd: float = 0.01) -> DataFrame:
-    return activity.filter(F.col("customer_id").isNotNull()).groupBy(
-        F.to_date("activity_time").alias("day")).agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("active_customers"))
+    """Estimated distinct active customers per day."""
+    days = activity.filter(F.col("customer_id").isNotNull()).select(
+        F.to_date("activity_time").alias("day"), "customer_id")
+    return distinct_estimate(days, ["day"], "customer_id", rsd).withColumnRenamed("_estimate", "active_customers")
 
 
 def approx_order_value_quantiles(orders: DataFrame, accuracy: int = 100_000) -> DataFrame:
@@ -152,5 +169,6 @@ def approx_order_value_quantiles(orders: DataFrame, accuracy: int = 100_000) ->
 
 
 def approx_distinct_buyers_per_product(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
-    return orders.groupBy("product_id").agg(
-        F.approx_count_distinct("customer_id", rsd).cast("double").alias("buyers"))
+    """Estimated distinct buying customers per product."""
+    return distinct_estimate(orders.select("product_id", "customer_id"), ["product_id"], "customer_id",
+                             rsd).withColumnRenamed("_estimate", "buyers")

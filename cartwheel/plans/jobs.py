@@ -366,3 +366,16 @@ def collaborative_recommendations(spark: SparkSession, feeds_dir: str, k: int =
 
     layers = Layers(spark, feeds_dir)
     return models.collaborative_recommendations(layers.customer_mart, layers.products, layers.order_mart, k)
+
+
+def anomaly_detection_job(spark: SparkSession, feeds_dir: str, warehouse: str | None = None,
+                          run_ts=None) -> DataFrame:
+    """Raw -> validated -> curated -> anomaly log, as three scheduled runs into one warehouse."""
+    from ..config import scratch_dir
+    from .runs import anomaly_detection_run, curated_load_run, data_quality_run
+
+    layers = Layers(spark, feeds_dir, run_ts)
+    warehouse = warehouse or scratch_dir(spark, "warehouse")
+    data_quality_run(spark, layers, warehouse)
+    curated_load_run(spark, warehouse, layers.run_ts)
+    return anomaly_detection_run(spark, warehouse, layers.run_ts)

@@ -181,3 +181,65 @@ def scd1_apply(dim: DataFrame, source: DataFrame) -> DataFrame:
     inserted = _next_keys(s.drop("_present").join(dim.select("product_id"), "product_id", "left_anti"), dim,
                           "product_sk", ["product_id"])
     return merged.select(*PRODUCT_DIM_COLUMNS).unionByName(inserted.select(*PRODUCT_DIM_COLUMNS))
+
+
+# --- applying new increments to a stored dimension ------------------------------
+
+
+def customer_history_update(history: DataFrame, new_raw: DataFrame, null_safe: bool = False) -> DataFrame:
+    """The type 2 history after the increments of `new_raw`, all later than `history`.
+
+    Each key in the new increments is seeded with its current version, which
+    carries everything the version rules need from the past: the name, and
+    the city that any later city is compared with.  The same window rules as
+    `customer_history` then run over the seeds and the new increments only,
+    so the stored history is read once and only touched keys are reordered.
+    New versions are numbered after the largest key in use, in the same
+    order a full rebuild would give them.
+    """
+    sources = increment_sources(new_raw, "customers").select(
+        "customer_id", "name", "city", "signup_date", LOAD_TS)
+    touched = sources.select("customer_id").distinct()
+    seeds = history.filter("is_current").join(touched, "customer_id", "left_semi").select(
+        "customer_id", "name", "city", "signup_date", F.col("effective_start").alias(LOAD_TS), "customer_sk")
+    rows = sources.withColumn("customer_sk", F.lit(None).cast("bigint")).unionByName(seeds)
+    opens = customer_version_starts(rows, null_safe).filter("_opens")
+    ends = opens.withColumn("_end", F.lead(LOAD_TS).over(Window.partitionBy("customer_id").orderBy(LOAD_TS)))
+    ends = materialize(ends.select("customer_id", "name", "city", "signup_date", LOAD_TS, "customer_sk", "_end"))
+    closing = ends.filter(F.col("customer_sk").isNotNull() & F.col("_end").isNotNull()).select(
+        "customer_sk", F.col("_end").alias("_closed_at"))
+    kept = history.join(closing, "customer_sk", "left").select(
+        *[c for c in CUSTOMER_DIM_COLUMNS if c not in ("effective_end", "is_current")],
+        F.coalesce("_closed_at", "effective_end").alias("effective_end"),
+        (F.col("is_current") & F.col("_closed_at").isNull()).alias("is_current"),
+    )
+    opened = ends.filter(F.col("customer_sk").isNull()).select(
+        "customer_id", "name", "city", "signup_date", F.col(LOAD_TS).alias("effective_start"),
+        F.col("_end").alias("effective_end"), F.col("_end").isNull().alias("is_current"))
+    base = history.agg(F.coalesce(F.max("customer_sk"), F.lit(0)).cast("long")).scalar()
+    numbered = with_group_row_number(opened, [F.col("effective_start")], [F.col("customer_id")], "_n",
+                                     salt=key_salt(F.col("customer_id")))
+    new_versions = numbered.withColumn("customer_sk", base + F.col("_n")).select(*CUSTOMER_DIM_COLUMNS)
+    return kept.select(*CUSTOMER_DIM_COLUMNS).unionByName(new_versions)
+
+
+def product_dimension_update(dim: DataFrame, new_raw: DataFrame) -> DataFrame:
+    """The type 1 product dimension after the increments of `new_raw`.
+
+    Products passing in a new increment take the values of their latest
+    passing increment; unseen products are numbered after the largest key in
+    use, by first passing time, as a full rebuild would number them.
+    """
+    sources = increment_sources(new_raw, "products")
+    latest = sources.groupBy("product_id").agg(
+        F.max(F.struct(LOAD_TS, "product_name", "category", "price")).alias("_latest"),
+        F.min(LOAD_TS).alias("_first_seen"),
+    ).select("product_id", "_first_seen", "_latest.product_name", "_latest.category", "_latest.price")
+    updated = dim.select("product_sk", "product_id").join(latest, "product_id").select(*PRODUCT_DIM_COLUMNS)
+    unchanged = dim.join(latest.select("product_id"), "product_id", "left_anti").select(*PRODUCT_DIM_COLUMNS)
+    fresh = latest.join(dim.select("product_id"), "product_id", "left_anti")
+    base = dim.agg(F.coalesce(F.max("product_sk"), F.lit(0)).cast("long")).scalar()
+    numbered = with_group_row_number(fresh, [F.col("_first_seen")], [F.col("product_id")], "_n",
+                                     salt=key_salt(F.col("product_id")))
+    inserted = numbered.withColumn("product_sk", base + F.col("_n")).select(*PRODUCT_DIM_COLUMNS)
+    return unchanged.unionByName(updated).unionByName(inserted)

@@ -50,9 +50,11 @@ def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, table: str, schema: StructType, before: int | None = None) -> DataFrame:
-    """All rows of a batch-partitioned table, optionally only batches < `before`."""
-    ids = [n for n in child_numbers(spark, table, "batch_id") if before is None or n < before]
+def read_batches(spark: SparkSession, table: str, schema: StructType, before: int | None = None,
+                 after: int | None = None) -> DataFrame:
+    """Rows of a batch-partitioned table, optionally only batches in (after, before)."""
+    ids = [n for n in child_numbers(spark, table, "batch_id")
+           if (before is None or n < before) and (after is None or n > after)]
     if not ids:
         return empty(spark, schema)
     with_id = StructType(schema.fields + [StructField("batch_id", LongType())])

@@ -107,3 +107,24 @@ def test_scd2_and_scd1_steps(spark):
     assert got == [("1", "A", ts(0), ts(1), False), ("1", "B", ts(1), None, True), ("2", None, ts(0), None, True)]
     sks = [r["customer_sk"] for r in d2.collect()]
     assert len(set(sks)) == 3
+
+
+def test_applying_increments_equals_a_full_rebuild(spark, data_dir):
+    from cartwheel.plans.layers import Layers
+    from pyspark.sql import functions as F
+
+    layers = Layers(spark, f"{data_dir}/sf0.01")
+    for entity, full, update, key in (
+        ("customers", dimensions.customer_history, dimensions.customer_history_update, "customer_sk"),
+        ("products", dimensions.product_dimension, dimensions.product_dimension_update, "product_sk"),
+    ):
+        raw_all = layers.raw(entity)
+        cuts = ["2022-06-30 00:00:00", "2024-01-31 00:00:00"]
+        ts = F.col("_load_timestamp")
+        parts = [raw_all.filter(ts <= F.lit(cuts[0]).cast("timestamp_ntz")),
+                 raw_all.filter((ts > F.lit(cuts[0]).cast("timestamp_ntz")) & (ts <= F.lit(cuts[1]).cast("timestamp_ntz"))),
+                 raw_all.filter(ts > F.lit(cuts[1]).cast("timestamp_ntz"))]
+        dim = full(parts[0]).cache()
+        for part in parts[1:]:
+            dim = update(dim, part).cache()
+        assert bag(dim) == bag(full(raw_all).select(*dim.columns)), entity

@@ -172,3 +172,27 @@ def approx_distinct_buyers_per_product(orders: DataFrame, rsd: float = 0.01) ->
     """Estimated distinct buying customers per product."""
     return distinct_estimate(orders.select("product_id", "customer_id"), ["product_id"], "customer_id",
                              rsd).withColumnRenamed("_estimate", "buyers")
+
+
+def product_affinity_lift(orders: DataFrame, min_support: int = 3) -> DataFrame:
+    """Support, confidence and lift of frequently co-bought product pairs.
+
+    With N distinct orders, n_a orders containing a and n_ab containing both:
+    support = n_ab / N, confidence a->b = n_ab / n_a, lift = n_ab * N / (n_a * n_b).
+    Lift above 1 means the pair is bought together more often than chance.
+    """
+    pairs = frequently_bought_together(orders, min_support)
+    baskets = orders.filter(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
+    per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n"))
+    n = orders.agg(F.count_distinct("order_id")).scalar()
+    a = per_product.select(F.col("product_id").alias("product_a"), F.col("_n").alias("_na"))
+    b = per_product.select(F.col("product_id").alias("product_b"), F.col("_n").alias("_nb"))
+    joined = pairs.join(a, "product_a").join(b, "product_b")
+    together = F.col("orders_together")
+    return joined.select(
+        "product_a", "product_b", "orders_together",
+        (together / n).alias("support"),
+        (together / F.col("_na")).alias("confidence_a_to_b"),
+        (together / F.col("_nb")).alias("confidence_b_to_a"),
+        (together * n / (F.col("_na") * F.col("_nb"))).alias("lift"),
+    )

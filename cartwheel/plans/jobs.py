@@ -379,3 +379,7 @@ def anomaly_detection_job(spark: SparkSession, feeds_dir: str, warehouse: str |
     data_quality_run(spark, layers, warehouse)
     curated_load_run(spark, warehouse, layers.run_ts)
     return anomaly_detection_run(spark, warehouse, layers.run_ts)
+
+
+def product_affinity_lift(spark: SparkSession, feeds_dir: str, min_support: int = 3) -> DataFrame:
+    return behaviour.product_affinity_lift(Layers(spark, feeds_dir).order_mart, min_support)

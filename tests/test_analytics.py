@@ -83,3 +83,16 @@ def test_rfm_scores_positions(spark):
     got = {r["customer_id"]: (r["r_score"], r["m_score"]) for r in behaviour.rfm_scores(customers, orders).collect()}
     assert got["c0"] == (5, 1) and got["c9"] == (1, 5) and got["c2"] == (4, 2)
 
+
+
+def test_affinity_lift_matches_counting_by_hand(spark):
+    baskets = {"1": {"a", "b"}, "2": {"a", "b"}, "3": {"a", "b", "c"}, "4": {"a"}, "5": {"c"}, "6": {"b"}}
+    rows = [(o, p) for o, ps in baskets.items() for p in ps]
+    df = spark.createDataFrame(rows, "order_id string, product_id string")
+    got = behaviour.product_affinity_lift(df, 3).collect()
+    assert len(got) == 1
+    r = got[0]
+    n, na, nb, nab = 6, 4, 4, 3
+    assert (r["product_a"], r["product_b"], r["orders_together"]) == ("a", "b", nab)
+    assert abs(r["support"] - nab / n) < 1e-12 and abs(r["lift"] - nab * n / (na * nb)) < 1e-12
+    assert abs(r["confidence_a_to_b"] - nab / na) < 1e-12

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import LOAD_TS
-from .dedup import newest_per_key
 from .numbering import key_salt, materialize, with_group_row_number
 from .validation import passing, survivors
 

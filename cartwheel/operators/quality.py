@@ -107,14 +107,14 @@ def reconciliation(converted: DataFrame, raw: DataFrame, entity: str) -> DataFra
     landed = converted.agg(
         F.count(F.lit(1)).alias("feed_rows"),
         F.count(F.when(~F.col("_converts"), 1)).alias("skipped_on_load"))
-    checked = with_rule_results(survivors(raw, entity), entity).agg(
-        F.count(F.lit(1)).alias("_keys"), F.count(F.when(F.col("_passes"), 1)).alias("accepted"))
-    raw_rows = raw.agg(F.count(F.lit(1))).scalar()
-    return landed.crossJoin(checked).select(
+    checked = with_rule_results(survivors(raw, entity), entity)
+    keys = checked.agg(F.count(F.lit(1))).scalar()
+    accepted = checked.agg(F.count(F.when(F.col("_passes"), 1))).scalar()
+    return landed.select(
         F.lit(entity).alias("entity"), "feed_rows", "skipped_on_load",
-        (raw_rows - F.col("_keys")).alias("superseded"),
-        (F.col("_keys") - F.col("accepted")).alias("failed_rules"),
-        "accepted")
+        (F.col("feed_rows") - F.col("skipped_on_load") - keys).alias("superseded"),
+        (keys - accepted).alias("failed_rules"),
+        accepted.alias("accepted"))
 
 
 def duplicate_profile(raw: DataFrame, entity: str) -> DataFrame:

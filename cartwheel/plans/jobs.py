@@ -9,7 +9,6 @@ business settings of the dataset.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ..operators import analytics, anomalies, behaviour, dashboard, dimensions, facts, marts, quality
 from ..schemas import ENTITIES

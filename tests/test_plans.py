@@ -33,7 +33,11 @@ def test_fact_size_data_never_goes_through_one_partition(spark, data_dir):
 
 
 def test_feed_scans_read_only_needed_columns(spark, data_dir):
-    df = jobs.revenue_trend_monthly(spark, os.path.join(data_dir, "sf0.001"))
-    plan = _plan(df)
-    assert "ReadSchema: struct<order_id:string,customer_id:string,order_date:string,total_amount:string" in plan \
-        or "order_feed" in plan
+    """The delay report needs only the activity time and landing time of the activity feed."""
+    plan = _plan(jobs.late_data_report(spark, os.path.join(data_dir, "sf0.001")))
+    scans = [line for line in plan.splitlines() if "FileScan" in line and "activity_feed" in line]
+    assert scans
+    for scan in scans:
+        schema = scan[scan.index("ReadSchema:"):]
+        assert "activity_time" in schema and "landed_at" in schema
+        assert "activity_type" not in schema and "activity_id" not in schema

@@ -12,7 +12,7 @@ from cartwheel.streaming.ingest import stream_ingest
 from cartwheel.streaming.refresh import incremental_refresh
 from cartwheel.streaming.validate import first_accepted, read_validated, stream_validate, validate_batch
 
-from .helpers import bag, feed, raw, ts
+from .helpers import feed, raw, ts
 
 
 def _land(spark, folder, entity, rows):

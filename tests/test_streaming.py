@@ -93,3 +93,21 @@ def test_incremental_refresh_skips_idle_runs(spark):
     _land(spark, f"{landing}/order_items", "order_items", [("2", "101", "7", "1", "i/2.csv", ts(1))])
     fact = incremental_refresh(spark, landing, wh)
     assert fact.filter("order_item_id is not null").count() == 2
+
+
+def test_change_capture_windows_partition_the_table_and_positions_advance(spark):
+    from cartwheel.streaming.capture import changes, commit, position
+
+    rows = [(str(i), "9", "2024-01-01", "1.00", f"o/{i}.csv", ts(i)) for i in range(6)]
+    raw_orders = raw(spark, "orders", rows)
+    root = tempfile.mkdtemp(prefix="capture-test-")
+    table = f"{root}/positions"
+    seen = []
+    for batch, upto in enumerate((ts(1), ts(3), ts(5))):
+        after = position(spark, table, "fact")
+        window = changes(raw_orders, after, upto)
+        seen += [r["order_id"] for r in window.collect()]
+        commit(spark, table, "fact", upto, batch)
+    assert sorted(seen) == [str(i) for i in range(6)]
+    assert position(spark, table, "fact") == ts(5)
+    assert changes(raw_orders, ts(5), None).count() == 0

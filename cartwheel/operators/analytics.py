@@ -119,7 +119,7 @@ def product_recommendations(customers: DataFrame, orders: DataFrame, popular: Da
     planner is left to distribute both sides.  Bought pairs are removed with
     an anti join restricted to popular products.
     """
-    picks = popular.select(F.col("product_id").alias("recommended_product"))
+    picks = materialize(popular.select(F.col("product_id").alias("recommended_product")))
     small = picks.count() <= BROADCAST_PICKS_LIMIT
     shipped = F.broadcast(picks) if small else picks
     bought = orders.select("customer_id", F.col("product_id").alias("recommended_product")).join(

@@ -87,11 +87,11 @@ def top_decile_orders(fact: DataFrame, tiles: int = 10) -> DataFrame:
     is deterministic.  Rows are numbered by a distributed global row number.
     """
     anomaly_type, reason = TOP_ORDERS
-    n = fact.agg(F.count(F.lit(1))).scalar()
-    cut = F.ceil(n / F.lit(tiles))
     keyed = fact.select("order_id", "order_item_id", "total_amount")
     order = [F.desc("total_amount"), F.asc("order_id"), F.asc_nulls_first("order_item_id")]
     numbered = with_row_number(keyed, order, "_pos")
+    n = numbered.agg(F.coalesce(F.max("_pos"), F.lit(0))).scalar()
+    cut = F.ceil(n / F.lit(tiles))
     return numbered.filter(F.col("_pos") <= cut).select(
         F.lit(anomaly_type).alias("anomaly_type"),
         F.col("order_id").alias("business_key"),

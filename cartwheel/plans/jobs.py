@@ -159,7 +159,8 @@ def customer_activity_mart(spark: SparkSession, feeds_dir: str) -> DataFrame:
 
 
 def _c360(layers: Layers) -> DataFrame:
-    return analytics.customer_360(layers.customer_mart, layers.order_mart, layers.anomaly_mart)
+    anomalies_served = layers.anomaly_mart  # writes the fact once; the order mart then reads it
+    return analytics.customer_360(layers.customer_mart, layers.order_mart, anomalies_served)
 
 
 def customer_360(spark: SparkSession, feeds_dir: str) -> DataFrame:

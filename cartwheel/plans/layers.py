@@ -107,7 +107,8 @@ class Layers:
 
     @cached_property
     def order_mart(self) -> DataFrame:
-        return marts.order_mart(self.fact)
+        """Resolved order lines; reads the written fact if this plan already wrote it."""
+        return marts.order_mart(self.__dict__.get("shared_fact", self.fact))
 
     @cached_property
     def product_mart(self) -> DataFrame:

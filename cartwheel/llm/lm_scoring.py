@@ -53,22 +53,30 @@ def _pairs(tokens: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(3) + mix(tokens)) & ~_ONE
 
 
+def _summed(counted: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    key, place = np.unique(np.concatenate([k for k, _ in counted]), return_inverse=True)
+    return key, np.bincount(place, np.concatenate([n for _, n in counted])).astype(np.int64)
+
+
 def _count(batches) -> Iterator[pa.RecordBatch]:
+    """Counts of words and pairs, added up over a few slices at a time to keep the arrays small."""
+
+    def rows(keys: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for i in range(0, len(keys), 1 << 17):
+            part = slice(i, i + (1 << 17))
+            yield pa.RecordBatch.from_arrays([pa.array(keys[part].view(np.int64)), pa.array(counts[part])], ["key", "n"])
+
     for batch in batches:
-        keys = []
-        for _, _, data, bounds in text_slices(batch.column(0)):
+        words, pairs = [], []
+        for _, end, data, bounds in text_slices(batch.column(0)):
             tokens, _ = _tokens(data, bounds)
-            keys += [np.unique(tokens, return_counts=True), (_pairs(tokens), None)]
-        if not keys:
-            continue
-        words, pairs = keys[::2], np.concatenate([k for k, _ in keys[1::2]])
-        key, place = np.unique(np.concatenate([k for k, _ in words]), return_inverse=True)
-        counts = np.bincount(place, np.concatenate([n for _, n in words])).astype(np.int64)
-        pair, times = np.unique(pairs, return_counts=True)
-        for k, n in ((key, counts), (pair, times)):
-            for i in range(0, len(k), 1 << 18):
-                yield pa.RecordBatch.from_arrays([pa.array(k[i:i + (1 << 18)].view(np.int64)), pa.array(n[i:i + (1 << 18)])],
-                                                 ["key", "n"])
+            words.append(np.unique(tokens, return_counts=True))
+            pairs.append(_pairs(tokens))
+            if len(pairs) == 8 or end == len(batch):
+                yield from rows(*np.unique(np.concatenate(pairs), return_counts=True))
+                words, pairs = [_summed(words)], []
+        if words:
+            yield from rows(*words[0])
 
 
 def _spots(keys: np.ndarray, level: int | np.ndarray, first: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -159,10 +167,11 @@ class Tables:
             active = active[level[active] < LEVELS]
         return out
 
-    def evidence(self, tokens: np.ndarray, own: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def evidence(self, tokens: np.ndarray, unique: np.ndarray, place: np.ndarray,
+                 own: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of each token: its share of the corpus, the previous token's level, and how many times
-        likelier it is after that token. `own` occurrences are taken away from the counts first."""
-        unique, place = np.unique(tokens, return_inverse=True)
+        likelier it is after that token. `own` occurrences are taken away from the counts first.
+        `unique` and `place` are the different tokens and where each token is among them."""
         level = self.levels(unique)[place]
         count = self.word_value[level]
         share = (np.maximum(count - own, 0) + 1) / (self.tokens + self.distinct + 1)
@@ -172,6 +181,13 @@ class Tables:
         ratio = np.minimum(together, before) / np.maximum(before, 1) / share
         return share, np.where(before > 0, before_level, 0), ratio
 
+    def common_counts(self, keys: np.ndarray) -> np.ndarray:
+        """Exact counts of the common words among `keys`; 0 for others."""
+        if not len(self.common):
+            return np.zeros(len(keys), np.int64)
+        at = np.minimum(np.searchsorted(self.common, keys), len(self.common) - 1)
+        return np.where(self.common[at] == keys, self.common_count[at], 0)
+
 
 def _block(keys: np.ndarray, blocks: int) -> np.ndarray:
     return ((keys >> np.uint64(33)) % np.uint64(blocks)).astype(np.int64)
@@ -234,7 +250,8 @@ class LanguageModel:
             found = np.zeros((LEVELS, len(bins) + 1), np.int64)
             for batch in batches:
                 for _, _, data, bounds in text_slices(batch.column(0)):
-                    _, level, ratio = sent.value.evidence(_tokens(data, bounds)[0], 1)
+                    tokens = _tokens(data, bounds)[0]
+                    _, level, ratio = sent.value.evidence(tokens, *np.unique(tokens, return_inverse=True), 1)
                     np.add.at(found, (level, np.searchsorted(bins, ratio)), 1)
             level, place = np.nonzero(found)
             yield pa.RecordBatch.from_arrays([pa.array(level), pa.array(place), pa.array(found[level, place])], ["level", "bin", "n"])
@@ -269,20 +286,21 @@ class LanguageModel:
                 ids = batch.column(0).to_numpy()
                 for first, end, data, bounds in text_slices(batch.column(1)):
                     tokens, of_text = _tokens(data, bounds)
-                    share, level, ratio = tables.evidence(tokens, 0)
+                    unique, place = np.unique(tokens, return_inverse=True)
+                    share, level, ratio = tables.evidence(tokens, unique, place, 0)
                     weight = tables.weight[level]
                     starts = of_text[:-1]
                     log = np.add.reduceat(np.log10(share) + np.log10(1 - weight + weight * ratio), starts)
-                    at = np.minimum(np.searchsorted(tables.common, tokens), max(len(tables.common) - 1, 0))
-                    known = tables.common[at] == tokens if len(tables.common) else np.zeros(len(tokens), bool)
-                    counts = np.where(known, tables.common_count[at] if len(at) and len(tables.common) else 0, 0)
+                    count = tables.common_counts(unique)
+                    known = (count > 0)[place]
+                    logs = np.log10(count + 1.0)[place]
                     rare = np.flatnonzero(~known)
                     doc = np.repeat(ids[first:end], np.diff(of_text))[rare]
                     yield pa.RecordBatch.from_arrays([
                         pa.array(np.append(ids[first:end], doc)),
                         pa.array(np.append(np.diff(of_text), np.zeros(len(rare), np.int64))),
                         pa.array(np.append(np.add.reduceat(known.astype(np.int64), starts), np.zeros(len(rare), np.int64))),
-                        pa.array(np.append(np.add.reduceat(np.log10(counts + 1.0), starts), np.zeros(len(rare)))),
+                        pa.array(np.append(np.add.reduceat(logs, starts), np.zeros(len(rare)))),
                         pa.array(np.append(log, np.zeros(len(rare)))),
                         pa.array(np.append(mix(ids[first:end].astype(np.uint64)) & ~_ONE, tokens[rare]).view(np.int64)),
                     ], ["id", "tokens", "known", "logs", "score", "key"])

@@ -151,7 +151,6 @@ class Tables:
     common_count: np.ndarray
     tokens: int
     distinct: int
-    weight: np.ndarray
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """Level of each n-gram, found by probing one level after the other."""
@@ -234,12 +233,10 @@ class LanguageModel:
         for level, mean in word_sums:
             values[0][level] = mean
         np.divide(sums[LEVELS:], sums[:LEVELS], out=values[1], where=sums[:LEVELS] > 0)
-        self.tables = Tables(bits, starts, size, *values, keys[order], common["n"].to_numpy()[order], self.tokens, self.distinct,
-                             np.zeros(LEVELS))
-        self.sent = spark.sparkContext.broadcast(self.tables)
-        self.tables.weight = self._fit(texts.filter(tuning) if tuning is not None else texts, text)
-        self.sent.unpersist()
-        self.sent = spark.sparkContext.broadcast(self.tables)
+        self.sent = spark.sparkContext.broadcast(Tables(
+            bits, starts, size, *values, keys[order], common["n"].to_numpy()[order], self.tokens, self.distinct))
+        del bits, common, keys
+        self.weight = self._fit(texts.filter(tuning) if tuning is not None else texts, text)
 
     def _fit(self, texts: DataFrame, text: str) -> np.ndarray:
         """Weight of the previous token, for each level of its count, by expectation maximisation."""
@@ -278,7 +275,7 @@ class LanguageModel:
         Counts of common words go to the tasks; rarer words are joined to theirs.
         `doc_id` must be unique and not null.
         """
-        sent = self.sent
+        sent, weights = self.sent, self.weight
 
         def scored(batches) -> Iterator[pa.RecordBatch]:
             tables = sent.value
@@ -288,7 +285,7 @@ class LanguageModel:
                     tokens, of_text = _tokens(data, bounds)
                     unique, place = np.unique(tokens, return_inverse=True)
                     share, level, ratio = tables.evidence(tokens, unique, place, 0)
-                    weight = tables.weight[level]
+                    weight = weights[level]
                     starts = of_text[:-1]
                     log = np.add.reduceat(np.log10(share) + np.log10(1 - weight + weight * ratio), starts)
                     count = tables.common_counts(unique)

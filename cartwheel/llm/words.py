@@ -34,7 +34,8 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES,
     Bounds are relative to the run's bytes.  Null texts count as empty.
     `before` is put in front of every text.
     """
-    column = column.cast(pa.large_binary()).fill_null(b"")
+    column = column.cast(pa.large_binary())
+    column = column.fill_null(b"") if column.null_count else column
     if before:
         column = pc.binary_join_element_wise(pa.scalar(before, pa.large_binary()), column, pa.scalar(b"", pa.large_binary()))
     _, offsets, data = column.buffers()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from .components import components
 from .storage import stored
-from .tiles import smallest_linked, tile_pairs
+from .tiles import smallest_linked, tile_pairs, two_tiles
 from .vectors import fitted, pack, pivots, rows_of, unpack
 
 THRESHOLD = 0.9
@@ -63,7 +63,7 @@ def _links(table: pa.Table, threshold: float) -> pa.Table:
     vectors = unpack(table.column("vector"))
     own = home == cell
     allowed = own[:, None] | own[None, :]
-    if tile.min() != tile.max():
+    if two_tiles(table):
         allowed &= tile[:, None] != tile[None, :]
     i, j = near_pairs(vectors / np.linalg.norm(vectors, axis=1)[:, None], allowed, threshold)
     guest = np.where(own[i], j, i)  # a pair of two cells may meet in both: only the first counts

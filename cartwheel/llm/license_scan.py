@@ -108,10 +108,11 @@ def find_passages(shingles: np.ndarray, groups: dict[int, list[tuple[str, np.nda
         for start in starts.tolist():
             window = shingles[start << power:(start + 2) << power]
             inside = np.flatnonzero(np.isin(window, grams))
-            held = len(np.unique(window[inside])) / len(grams)
-            if held >= CONTAINED:
-                first = (start << power) + int(inside[0])
-                out.add((name, first, (start << power) + int(inside[-1]) + WORDS - 1, held))
+            breaks = np.flatnonzero(np.diff(inside) > 2 * WORDS + len(grams) // 4) + 1
+            for run in np.split(inside, breaks):
+                held = len(np.unique(window[run])) / len(grams)
+                if held >= CONTAINED:
+                    out.add((name, (start << power) + int(run[0]), (start << power) + int(run[-1]) + WORDS - 1, held))
     return sorted(out)
 
 
@@ -120,7 +121,8 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     """A row for each licence passage: `doc_id`, `license`, `first_word`, `last_word`, `containment`.
 
     Words are runs of letters and digits, counted from 0, without regard to
-    case.  A passage holds 80 % or more of a template's word 5-grams.  Where
+    case.  A passage holds 80 % or more of a template's word 5-grams, without a
+    gap longer than a quarter of the template and ten words.  Where
     passages of one licence overlap, the one that holds most counts.  Null and
     empty texts have none.
     """

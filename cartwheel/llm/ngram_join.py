@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from .components import components
 from .storage import stored
-from .tiles import smallest_linked, tile_pairs
+from .tiles import smallest_linked, tile_pairs, two_tiles
 from .words import mix, shingle_hashes, text_slices, word_hashes
 
 WORDS = 5
@@ -106,10 +106,10 @@ def likely_pairs(mins: np.ndarray, i: np.ndarray, j: np.ndarray, threshold: floa
     return i, j
 
 
-def _pairs(tile: np.ndarray, row: int, to: int) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs i < j of rows with i in [row, to): of different tiles if there are two, else all."""
+def _pairs(tile: np.ndarray, apart: bool, row: int, to: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs i < j of rows with i in [row, to): all, or those of different tiles."""
     i, j = np.meshgrid(np.arange(row, to), np.arange(len(tile)), indexing="ij")
-    keep = (j > i) if tile.min() == tile.max() else (j > i) & (tile[i] != tile[j])
+    keep = (j > i) & (tile[i] != tile[j]) if apart else j > i
     return i[keep], j[keep]
 
 
@@ -124,7 +124,7 @@ def _compare(table: pa.Table, threshold: float, tolerance: float) -> pa.Table:
     found = []
     block = max(1, (1 << 18) // len(ids))
     for row in range(0, len(ids), block):
-        found.append(likely_pairs(mins, *_pairs(tile, row, min(row + block, len(ids))), threshold, tolerance))
+        found.append(likely_pairs(mins, *_pairs(tile, two_tiles(table), row, min(row + block, len(ids))), threshold, tolerance))
     label = smallest_linked(len(ids), *(np.concatenate(x) for x in zip(*found, strict=True)))
     hung = np.flatnonzero(label != np.arange(len(ids)))
     return pa.table({"id": ids[hung], "other": ids[label[hung]]})
@@ -163,7 +163,7 @@ def _verify(table: pa.Table, n: int, threshold: float) -> pa.Table:
     sizes, shared = shared_counts(shingles, np.concatenate([[0], np.cumsum(lengths)]))
     linked = shared / (sizes[:, None] + sizes[None, :] - shared) >= threshold
     np.fill_diagonal(linked, False)
-    if tile.min() != tile.max():
+    if two_tiles(table):
         linked &= tile[:, None] != tile[None, :]
     i, j = np.nonzero(np.triu(linked))
     label = smallest_linked(len(ids), i, j)

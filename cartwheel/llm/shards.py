@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import groupby
 from zlib import crc32
 
 import numpy as np
@@ -25,7 +26,6 @@ from .words import mix, text_slices
 
 TOKENS = 512
 SHARD_RECORDS = 1 << 15
-HEADER = np.dtype([("doc_id", "<i8"), ("part", "<i4"), ("tokens", "<i4")])
 _ROUNDS = 4
 
 
@@ -44,6 +44,11 @@ def permuted(numbers: np.ndarray, total: int, key: int) -> np.ndarray:
     return out.astype(np.int64)
 
 
+def record_layout(tokens: int) -> np.dtype:
+    """A record: its document, part and number of ids, then the ids."""
+    return np.dtype([("doc_id", "<i8"), ("part", "<i4"), ("tokens", "<i4"), ("ids", "u1", (tokens,))])
+
+
 def _sequences(sizes: np.ndarray, tokens: int) -> np.ndarray:
     return -(-sizes // tokens)
 
@@ -65,6 +70,7 @@ def write_shards(docs: DataFrame, path: str, key: int = 0, doc_id: str = "doc_id
     whole.  `docs` must be read from storage without a shuffle, so that it has the same
     order when it is read again.
     """
+    layout = record_layout(tokens)
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.col(text).alias("text"))
 
     def count(batches):
@@ -76,64 +82,66 @@ def write_shards(docs: DataFrame, path: str, key: int = 0, doc_id: str = "doc_id
     starts = dict(zip(places, np.cumsum([0, *(counts[p] for p in places)]).tolist(), strict=False))
     total = sum(counts.values())
 
-    def cut(batches):
+    def cut(batches) -> Iterator[pa.RecordBatch]:
+        """The records of each batch, put together by shard."""
         at = starts[TaskContext.get().partitionId()]
         for batch in batches:
+            found = [np.empty(0, layout)]
             for first, end, data, bounds in text_slices(batch.column(1)):
-                sizes = np.diff(bounds)
-                n = _sequences(sizes, tokens)
-                heads = np.cumsum(n) - n
-                records = np.zeros(int(n.sum()), np.dtype([("head", HEADER), ("ids", "u1", tokens)]))
-                ids = np.zeros(len(records) * tokens, np.uint8)
-                for i in np.flatnonzero(n).tolist():
-                    ids[heads[i] * tokens:heads[i] * tokens + sizes[i]] = data[bounds[i]:bounds[i + 1]]
-                part = np.arange(len(records)) - np.repeat(heads, n)
-                records["ids"] = ids.reshape(-1, tokens)
-                records["head"]["doc_id"] = np.repeat(batch.column(0).to_numpy()[first:end], n)
-                records["head"]["part"] = part
-                records["head"]["tokens"] = np.minimum(np.repeat(sizes, n) - part * tokens, tokens)
-                slot = permuted(at + np.arange(len(records)), total, key)
-                at += len(records)
-                flat = pa.FixedSizeBinaryArray.from_buffers(pa.binary(records.itemsize), len(records), [None, pa.py_buffer(records)])
-                yield pa.RecordBatch.from_arrays([pa.array(slot // shard_records), pa.array(slot), flat.cast(pa.binary())],
-                                                 ["shard", "slot", "record"])
+                found.append(_records(batch.column(0).to_numpy()[first:end], data, bounds, layout))
+            records = np.concatenate(found)
+            slot = permuted(at + np.arange(len(records)), total, key)
+            at += len(records)
+            order = np.argsort(slot // shard_records, kind="stable")
+            shard = slot[order] // shard_records
+            cuts = np.flatnonzero(np.diff(shard, prepend=-1))
+            for rows_ in np.split(order, cuts[1:]) if len(order) else []:
+                packed = pa.compress(records[rows_].tobytes(), "zstd", asbytes=True)
+                yield pa.RecordBatch.from_arrays([pa.array([int(slot[rows_[0]]) // shard_records]), pa.array([slot[rows_].tobytes()]),
+                                                  pa.array([packed])], ["shard", "slots", "records"])
 
     def write(batches) -> Iterator[pa.RecordBatch]:
+        """Puts the records of one shard after the other in their places and writes it."""
         store, folder = _file_system(path)
         store.create_dir(folder)
-        out, now, name = None, None, ""
-
-        def close() -> None:
-            if out:
-                out.close()
-                store.move(f"{name}.{TaskContext.get().taskAttemptId()}", name)
-
-        for batch in batches:
-            shards, slots, records = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2)
-            for first, end in _runs(shards):
-                if shards[first] != now:
-                    close()
-                    now = int(shards[first])
-                    name = f"{folder}/{shard_name(now)}"
-                    out = store.open_output_stream(f"{name}.{TaskContext.get().taskAttemptId()}")
-                out.write(b"".join(records.slice(first, end - first).to_pylist()))
-            flat = np.frombuffer(b"".join(records.to_pylist()), np.uint8).reshape(len(batch), -1)
-            heads = flat[:, :HEADER.itemsize].copy().view(HEADER).ravel()
-            sums = [crc32(r) for r in flat]
+        for shard, parts in groupby((row for batch in batches for row in batch.to_pylist()), key=lambda row: row["shard"]):
+            first = shard * shard_records
+            records = np.zeros(min(shard_records, total - first), layout)
+            for part in parts:
+                slots = np.frombuffer(part["slots"], np.int64)
+                records[slots - first] = np.frombuffer(
+                    pa.decompress(part["records"], len(slots) * layout.itemsize, "zstd", asbytes=True), layout)
+            name = f"{folder}/{shard_name(shard)}"
+            own = f"{name}.{TaskContext.get().taskAttemptId()}"
+            with store.open_output_stream(own) as out:
+                out.write(records)
+            store.move(own, name)
+            slots = np.arange(len(records))
+            sums = [crc32(r) for r in records.view(np.uint8).reshape(len(records), -1)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(heads["doc_id"]), pa.array(heads["part"]), pa.array(heads["tokens"]), pa.array(slots), pa.array(shards),
-                 pa.array(slots % shard_records * flat.shape[1]), pa.array(sums, pa.int64())],
+                [pa.array(records["doc_id"]), pa.array(records["part"]), pa.array(records["tokens"]), pa.array(first + slots),
+                 pa.array(np.full(len(slots), shard)), pa.array(slots * layout.itemsize), pa.array(sums, pa.int64())],
                 ["doc_id", "part", "tokens", "slot", "shard", "offset", "checksum"])
-        close()
 
-    return rows.mapInArrow(cut, "shard long, slot long, record binary").repartition("shard").sortWithinPartitions("slot").mapInArrow(
-        write, "doc_id long, part int, tokens int, slot long, shard long, offset long, checksum long")
+    return rows.mapInArrow(cut, "shard long, slots binary, records binary").repartition("shard").sortWithinPartitions(
+        "shard").mapInArrow(write, "doc_id long, part int, tokens int, slot long, shard long, offset long, checksum long")
 
 
-def _runs(values: np.ndarray) -> Iterator[tuple[int, int]]:
-    cuts = np.flatnonzero(np.diff(values)) + 1
-    if len(values):
-        yield from zip([0, *cuts.tolist()], [*cuts.tolist(), len(values)], strict=True)
+def _records(docs: np.ndarray, data: np.ndarray, bounds: np.ndarray, layout: np.dtype) -> np.ndarray:
+    """The records of a run of texts."""
+    tokens = layout["ids"].shape[0]
+    sizes = np.diff(bounds)
+    n = _sequences(sizes, tokens)
+    heads = np.cumsum(n) - n
+    records = np.zeros(int(n.sum()), layout)
+    ids = np.zeros(len(records) * tokens, np.uint8)
+    for i in np.flatnonzero(n).tolist():
+        ids[heads[i] * tokens:heads[i] * tokens + sizes[i]] = data[bounds[i]:bounds[i + 1]]
+    records["ids"] = ids.reshape(-1, tokens)
+    records["doc_id"] = np.repeat(docs, n)
+    records["part"] = np.arange(len(records)) - np.repeat(heads, n)
+    records["tokens"] = np.minimum(np.repeat(sizes, n) - records["part"] * tokens, tokens)
+    return records
 
 
 def shard_name(shard: int) -> str:
@@ -143,12 +151,12 @@ def shard_name(shard: int) -> str:
 def read_sequences(path: str, slot: int = 0, tokens: int = TOKENS, shard_records: int = SHARD_RECORDS) -> Iterator[tuple[int, int, bytes]]:
     """Document, part and token ids of the sequences in training order, from `slot` on."""
     store, folder = _file_system(path)
-    stride = HEADER.itemsize + tokens
+    layout = record_layout(tokens)
     shard, at = divmod(slot, shard_records)
     while store.get_file_info(f"{folder}/{shard_name(shard)}").is_file:
         with store.open_input_file(f"{folder}/{shard_name(shard)}") as file:
-            file.seek(at * stride)
-            while record := file.read(stride):
-                head = np.frombuffer(record[:HEADER.itemsize], HEADER)[0]
-                yield int(head["doc_id"]), int(head["part"]), record[HEADER.itemsize:HEADER.itemsize + int(head["tokens"])]
+            file.seek(at * layout.itemsize)
+            while found := file.read(layout.itemsize):
+                record = np.frombuffer(found, layout)[0]
+                yield int(record["doc_id"]), int(record["part"]), record["ids"][:record["tokens"]].tobytes()
         shard, at = shard + 1, 0

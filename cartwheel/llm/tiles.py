@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,3 +28,8 @@ def tile_pairs(rows: DataFrame, group: str, member: str, size: str, tile: int) -
     own = F.pmod(F.xxhash64(member), tiles).cast("int")
     dealt = rows.withColumn("tile", own).withColumn("_other", F.explode(F.sequence(F.lit(0), tiles - 1)))
     return dealt.withColumns({"a": F.least("tile", "_other"), "b": F.greatest("tile", "_other")}).drop("_other")
+
+
+def two_tiles(table: pa.Table) -> bool:
+    """Whether a group made by `tile_pairs` is for the pairs between two tiles, not for those within one."""
+    return table.column("a")[0] != table.column("b")[0]

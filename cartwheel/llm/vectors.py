@@ -39,7 +39,7 @@ def unpack(column: pa.ChunkedArray | pa.Array, dtype=np.float64) -> np.ndarray:
     """The matrix of a column made by `pack`; rows are filled up with zeros to the longest."""
     rows = column.to_pylist()
     width = max((len(r) for r in rows), default=0)
-    return np.frombuffer(b"".join(r.ljust(width, b"\0") for r in rows), dtype).reshape(len(rows), -1)
+    return np.frombuffer(b"".join(r.ljust(width, b"\0") for r in rows), dtype).reshape(len(rows), width // np.dtype(dtype).itemsize)
 
 
 def pivots(vectors: DataFrame, number: int, dtype=np.float64, apart: float = 0.6) -> np.ndarray:
@@ -57,7 +57,7 @@ def pivots(vectors: DataFrame, number: int, dtype=np.float64, apart: float = 0.6
             break
         if not kept or (unit[kept] @ unit[i]).max() <= apart:
             kept.append(i)
-    return found[kept]
+    return found[np.array(kept, np.int64)]
 
 
 def fitted(matrix: np.ndarray, width: int) -> np.ndarray:

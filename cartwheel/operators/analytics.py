@@ -106,23 +106,15 @@ def popular_products(product_mart: DataFrame, k: int = 5, unsold: str = "exclude
     return ranked.select("product_id", "total_sold", "product_rank")
 
 
-BROADCAST_PICKS_LIMIT = 10_000
-
-
 def product_recommendations(customers: DataFrame, orders: DataFrame, popular: DataFrame) -> DataFrame:
     """Popular products each current customer has not bought yet.
 
-    The popular list is the top k ranks, normally a handful of products, and
-    the result is inherently one row per customer and unbought pick.  The
-    list is counted first and broadcast only while it stays within
-    `BROADCAST_PICKS_LIMIT` rows (ties can make it longer); otherwise the
-    planner is left to distribute both sides.  Bought pairs are removed with
-    an anti join restricted to popular products.
+    The result is one row per customer and unbought pick, so every customer
+    meets every pick; the picks are the top k ranks, normally a handful.  Bought pairs are
+    removed with an anti join restricted to popular products.
     """
     picks = materialize(popular.select(F.col("product_id").alias("recommended_product")))
-    small = picks.count() <= BROADCAST_PICKS_LIMIT
-    shipped = F.broadcast(picks) if small else picks
     bought = orders.select("customer_id", F.col("product_id").alias("recommended_product")).join(
-        shipped, "recommended_product", "left_semi")
-    pairs = customers.select("customer_id").crossJoin(shipped)
+        picks, "recommended_product", "left_semi")
+    pairs = customers.select("customer_id").crossJoin(picks)
     return pairs.join(bought, ["customer_id", "recommended_product"], "left_anti")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .marts import SUM_TYPE
-from .numbering import with_row_number
+from .numbering import materialize, with_row_number
 
 
 def _months(d):
@@ -42,8 +42,8 @@ def rfm_scores(customers: DataFrame, orders: DataFrame, as_of: str = "2025-01-01
         F.count(F.lit(1)).alias("frequency"),
         F.sum("_t").cast(SUM_TYPE).alias("monetary"),
     ).join(customers.select("customer_id"), "customer_id", "left_semi")
-    n = per_customer.agg(F.count(F.lit(1))).scalar()
-    scored = per_customer
+    scored = materialize(per_customer)
+    n = scored.agg(F.count(F.lit(1))).first()[0]
     for name, order in (
         ("r_score", [F.asc_nulls_last("recency_days"), F.asc("customer_id")]),
         ("f_score", [F.desc("frequency"), F.asc("customer_id")]),
@@ -138,27 +138,21 @@ def frequently_bought_together(orders: DataFrame, min_support: int = 3) -> DataF
         F.col("orders_together") >= min_support)
 
 
-def distinct_estimate(df: DataFrame, groups: list, col: str, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
-    """Distinct `col` values per group: HyperLogLog, made exact where it is small.
+def distinct_estimate(df: DataFrame, groups: list, col: str, log_size: int = 14) -> DataFrame:
+    """Estimated number of distinct `col` values per group, from a sketch of 2^`log_size` registers.
 
-    A sketch per group travels through the shuffle instead of the values.
-    Where the sketch estimates fewer than `exact_below` values, a single
-    register collision would already be a visible relative error, so those
-    groups are counted exactly; their (group, value) pairs are few by
-    definition, and only those groups' rows take part in the exact pass.
+    The sketches travel through the shuffle instead of the values.  Their
+    relative error is about 1 %, and none in groups of up to a few hundred values.
     """
-    estimate = df.groupBy(*groups).agg(F.approx_count_distinct(col, rsd).alias("_approx"))
-    small = estimate.filter(F.col("_approx") < exact_below).select(*groups)
-    exact = df.join(small, groups, "left_semi").groupBy(*groups).agg(F.count_distinct(col).alias("_exact"))
-    return estimate.join(exact, groups, "left").select(
-        *groups, F.coalesce(F.col("_exact"), F.col("_approx")).cast("double").alias("_estimate"))
+    return df.groupBy(*groups).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg(col, log_size)).cast("double").alias("_estimate"))
 
 
-def approx_daily_active_customers(activity: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_active_customers(activity: DataFrame) -> DataFrame:
     """Estimated distinct active customers per day."""
     days = activity.filter(F.col("customer_id").isNotNull()).select(
         F.to_date("activity_time").alias("day"), "customer_id")
-    return distinct_estimate(days, ["day"], "customer_id", rsd).withColumnRenamed("_estimate", "active_customers")
+    return distinct_estimate(days, ["day"], "customer_id").withColumnRenamed("_estimate", "active_customers")
 
 
 def approx_order_value_quantiles(orders: DataFrame, accuracy: int = 100_000) -> DataFrame:
@@ -168,10 +162,10 @@ def approx_order_value_quantiles(orders: DataFrame, accuracy: int = 100_000) ->
         "month", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99"))
 
 
-def approx_distinct_buyers_per_product(orders: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_buyers_per_product(orders: DataFrame) -> DataFrame:
     """Estimated distinct buying customers per product."""
-    return distinct_estimate(orders.select("product_id", "customer_id"), ["product_id"], "customer_id",
-                             rsd).withColumnRenamed("_estimate", "buyers")
+    return distinct_estimate(orders.select("product_id", "customer_id"), ["product_id"],
+                             "customer_id").withColumnRenamed("_estimate", "buyers")
 
 
 def product_affinity_lift(orders: DataFrame, min_support: int = 3) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..schemas import LOAD_TS
-from .numbering import key_salt, materialize, with_group_row_number
+from .numbering import key_digit, materialize, with_row_number
 from .validation import passing, survivors
 
 CUSTOMER_DIM_COLUMNS = [
@@ -65,9 +65,8 @@ def customer_history(raw_customers: DataFrame, null_safe: bool = False) -> DataF
     """Type 2 customer dimension built from all increments of the raw load.
 
     One row per version with [effective_start, effective_end) intervals that
-    neither overlap nor leave gaps.  The versions are written once before
-    numbering, so the numbering's two passes share them.  `customer_sk` numbers versions by start
-    time first (then a hash bucket of the key, then the key), so keys of
+    neither overlap nor leave gaps.  `customer_sk` numbers versions by start
+    time first (then a hash digit of the key, then the key), so keys of
     existing versions never change as later increments arrive.
     """
     sources = increment_sources(raw_customers, "customers")
@@ -78,8 +77,7 @@ def customer_history(raw_customers: DataFrame, null_safe: bool = False) -> DataF
         F.col(LOAD_TS).alias("effective_start"),
         next_start.alias("effective_end"),
     ).withColumn("is_current", F.col("effective_end").isNull())
-    numbered = with_group_row_number(materialize(versions), [F.col("effective_start")], [F.col("customer_id")], "customer_sk",
-                                     salt=key_salt(F.col("customer_id")))
+    numbered = with_row_number(versions, [F.col("effective_start"), key_digit(F.col("customer_id")), F.col("customer_id")], "customer_sk")
     return numbered.select(*CUSTOMER_DIM_COLUMNS)
 
 
@@ -94,8 +92,7 @@ def product_dimension(raw_products: DataFrame) -> DataFrame:
         F.max(F.struct(LOAD_TS, "product_name", "category", "price")).alias("_latest"),
         F.min(LOAD_TS).alias("_first_seen"),
     ).select("product_id", "_first_seen", "_latest.product_name", "_latest.category", "_latest.price")
-    numbered = with_group_row_number(materialize(latest), [F.col("_first_seen")], [F.col("product_id")], "product_sk",
-                                     salt=key_salt(F.col("product_id")))
+    numbered = with_row_number(latest, [F.col("_first_seen"), key_digit(F.col("product_id")), F.col("product_id")], "product_sk")
     return numbered.select(*PRODUCT_DIM_COLUMNS)
 
 
@@ -134,8 +131,7 @@ def dim_date(validated_orders: DataFrame) -> DataFrame:
 def _next_keys(new_rows: DataFrame, existing: DataFrame, sk: str, order: list[str]) -> DataFrame:
     """Assigns `sk` to `new_rows` after the largest key already in use."""
     base = existing.agg(F.coalesce(F.max(sk), F.lit(0)).cast("long")).scalar()
-    numbered = with_group_row_number(new_rows, [], [F.col(c) for c in order], "_n",
-                                     salt=key_salt(F.concat_ws("|", *[F.col(c) for c in order])))
+    numbered = with_row_number(new_rows, [key_digit(F.concat_ws("|", *[F.col(c) for c in order])), *[F.col(c) for c in order]], "_n")
     return numbered.withColumn(sk, base + F.col("_n")).drop("_n")
 
 
@@ -216,8 +212,7 @@ def customer_history_update(history: DataFrame, new_raw: DataFrame, null_safe: b
         "customer_id", "name", "city", "signup_date", F.col(LOAD_TS).alias("effective_start"),
         F.col("_end").alias("effective_end"), F.col("_end").isNull().alias("is_current"))
     base = history.agg(F.coalesce(F.max("customer_sk"), F.lit(0)).cast("long")).scalar()
-    numbered = with_group_row_number(opened, [F.col("effective_start")], [F.col("customer_id")], "_n",
-                                     salt=key_salt(F.col("customer_id")))
+    numbered = with_row_number(opened, [F.col("effective_start"), key_digit(F.col("customer_id")), F.col("customer_id")], "_n")
     new_versions = numbered.withColumn("customer_sk", base + F.col("_n")).select(*CUSTOMER_DIM_COLUMNS)
     return kept.select(*CUSTOMER_DIM_COLUMNS).unionByName(new_versions)
 
@@ -238,7 +233,6 @@ def product_dimension_update(dim: DataFrame, new_raw: DataFrame) -> DataFrame:
     unchanged = dim.join(latest.select("product_id"), "product_id", "left_anti").select(*PRODUCT_DIM_COLUMNS)
     fresh = latest.join(dim.select("product_id"), "product_id", "left_anti")
     base = dim.agg(F.coalesce(F.max("product_sk"), F.lit(0)).cast("long")).scalar()
-    numbered = with_group_row_number(fresh, [F.col("_first_seen")], [F.col("product_id")], "_n",
-                                     salt=key_salt(F.col("product_id")))
+    numbered = with_row_number(fresh, [F.col("_first_seen"), key_digit(F.col("product_id")), F.col("product_id")], "_n")
     inserted = numbered.withColumn("product_sk", base + F.col("_n")).select(*PRODUCT_DIM_COLUMNS)
     return unchanged.unionByName(updated).unionByName(inserted)

@@ -85,34 +85,6 @@ def materialize(df: DataFrame) -> DataFrame:
     return out
 
 
-def with_group_row_number(
-    df: DataFrame, groups: Sequence[Column], within: Sequence[Column], name: str = "row_number",
-    salt: Column | None = None,
-) -> DataFrame:
-    """Numbers rows 1..n ordered by `groups`, then an optional salt, then `within`.
-
-    Rows are numbered inside each group by a window partitioned on the group,
-    and each group is offset by the row count of all groups before it.  Only
-    the per-group counts (one row per group) are ordered in one place, so
-    this suits orders whose leading columns have few distinct values, such
-    as load times.  `salt` (for example `key_salt(key)`) splits a large group
-    into parts so no single task numbers all of it; the order stays total
-    and deterministic.
-    """
-    keys = [c.alias(f"_g{i}") for i, c in enumerate(groups)]
-    if salt is not None:
-        keys.append(salt.alias(f"_g{len(groups)}"))
-    gcols = [f"_g{i}" for i in range(len(keys))]
-    tagged = df.select("*", *keys)
-    counts = tagged.groupBy(*gcols).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(*gcols).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(*gcols, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    inside = Window.partitionBy(*gcols).orderBy(*within)
-    numbered = tagged.withColumn("_rn", F.row_number().over(inside))
-    return numbered.join(offsets, gcols).withColumn(name, F.col("_offset") + F.col("_rn")).drop(
-        *gcols, "_rn", "_offset")
-
-
-def key_salt(key: Column) -> Column:
-    """One of 16 buckets of a text key: the first hex digit of its MD5."""
+def key_digit(key: Column) -> Column:
+    """The first hex digit of a key's MD5; surrogate keys of one load time are ordered by it first."""
     return F.substring(F.md5(key.cast("string")), 1, 1)

@@ -18,15 +18,5 @@ def feed_path(feeds_dir: str, entity: str) -> str:
 
 
 def read_feed(spark: SparkSession, feeds_dir: str, entity: str) -> DataFrame:
-    """The landed feed of an entity, columns in landed order.
-
-    A feed stored in fewer file splits than the cluster has cores is spread
-    round-robin, so conversion, the most expensive per-row step, uses every
-    core; a large feed already has enough splits and is read as is.
-    """
-    e = ENTITIES[entity]
-    df = spark.read.parquet(feed_path(feeds_dir, entity)).select(*e.columns, "source_file", "landed_at")
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = df.repartition(cores)
-    return df
+    """The landed feed of an entity, columns in landed order."""
+    return spark.read.parquet(feed_path(feeds_dir, entity)).select(*ENTITIES[entity].columns, "source_file", "landed_at")

@@ -26,6 +26,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(p)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme, as file sources name it."""
+    fs, p = _fs(spark, path)
+    return fs.makeQualified(p).toString()
+
+
 def child_numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
     """Numbers n of the sub-folders `<prefix>=<n>` holding a completed write."""
     fs, p = _fs(spark, path)

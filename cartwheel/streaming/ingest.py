@@ -23,4 +23,4 @@ def stream_ingest(spark: SparkSession, landing: str, entity: str, raw_target: st
         tables.write_batch(raw_table(converted, entity), raw_target, batch_id)
         tables.write_batch(quarantine(converted, entity), quarantine_target, batch_id)
 
-    return drain(landed_stream(spark, landing, entity, max_files).writeStream.foreachBatch(per_batch), checkpoint)
+    return drain(landed_stream(spark, landing, entity, max_files), per_batch, checkpoint)

@@ -46,6 +46,7 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES,
         end = max(first + 1, int(np.searchsorted(bounds, bounds[first] + limit, "right")) - 1)
         yield first, end, data[bounds[first]:bounds[end]], bounds[first:end + 1] - bounds[first]
         first = end
+    pa.default_memory_pool().release_unused()
 
 
 @lru_cache(maxsize=2)

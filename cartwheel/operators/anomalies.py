@@ -147,3 +147,16 @@ def anomaly_monitor(mart: DataFrame) -> DataFrame:
         F.count_distinct("business_key").alias("distinct_keys"),
         F.max("metric_value").alias("max_metric"),
     )
+
+
+def anomaly_trend_daily(mart: DataFrame, fact: DataFrame) -> DataFrame:
+    """Hits per anomaly type and day: by day of detection, and by day of the order for order rules.
+
+    An order without a date counts under a null day.
+    """
+    hits = F.sum("anomaly_indicator").cast("bigint").alias("hits")
+    detected = mart.groupBy("anomaly_type", F.lit("detection").alias("day_of"), F.to_date("detected_at").alias("day")).agg(hits)
+    dates = fact.groupBy(F.col("order_id").alias("business_key")).agg(F.max("order_date").alias("day"))
+    ordered = mart.filter(F.col("anomaly_type") != HIGH_ACTIVITY[0]).join(dates, "business_key", "left").groupBy(
+        "anomaly_type", F.lit("order").alias("day_of"), "day").agg(hits)
+    return detected.unionByName(ordered)

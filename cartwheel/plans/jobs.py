@@ -138,6 +138,11 @@ def anomaly_monitor(spark: SparkSession, feeds_dir: str) -> DataFrame:
     return anomalies.anomaly_monitor(Layers(spark, feeds_dir).anomaly_mart)
 
 
+def anomaly_trend_daily(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    layers = Layers(spark, feeds_dir)
+    return anomalies.anomaly_trend_daily(layers.anomaly_mart, layers.shared_fact)
+
+
 # --- marts and analytics ---------------------------------------------------
 
 

@@ -118,3 +118,24 @@ def product_recommendations(customers: DataFrame, orders: DataFrame, popular: Da
         picks, "recommended_product", "left_semi")
     pairs = customers.select("customer_id").crossJoin(picks)
     return pairs.join(bought, ["customer_id", "recommended_product"], "left_anti")
+
+
+def recommendation_backtest(customers: DataFrame, orders: DataFrame, product_mart: DataFrame,
+                            cutoff: dt.date | str = "2024-09-30", window: int = 90, k: int = 5) -> DataFrame:
+    """How many customers bought a popular product within `window` days of being recommended it at `cutoff`.
+
+    Everyone who had not bought the product by then counts as recommended to,
+    so only its buyers are looked at, never all pairs of customer and product.
+    """
+    day = F.lit(cutoff).cast("date")
+    popular = materialize(popular_products(product_mart.filter(F.col("sales_date") <= day), k))
+    buyers = orders.filter(F.col("order_date") <= F.date_add(day, window)).join(popular, "product_id", "left_semi").groupBy(
+        "product_id", "customer_id").agg(F.min("order_date").alias("_first"))
+    buyers = buyers.join(customers, "customer_id", "left_semi").groupBy("product_id").agg(
+        F.count(F.when(F.col("_first") <= day, 1)).alias("_before"),
+        F.count(F.when(F.col("_first") > day, 1)).alias("_after"))
+    reached = customers.agg(F.count(F.lit(1))).scalar() - F.coalesce("_before", F.lit(0))
+    hits = F.coalesce("_after", F.lit(0))
+    return popular.join(buyers, "product_id", "left").select(
+        "product_id", "total_sold", "product_rank", reached.alias("recommended"), hits.alias("bought")).withColumn(
+        "hit_rate", F.when(F.col("recommended") > 0, F.col("bought") / F.col("recommended")))

@@ -120,20 +120,28 @@ def customer_sessions(activity: DataFrame, gap_minutes: int = 30) -> DataFrame:
     )
 
 
-def frequently_bought_together(orders: DataFrame, min_support: int = 3) -> DataFrame:
+def frequently_bought_together(orders: DataFrame, min_support: int = 3, part_size: int = 500) -> DataFrame:
     """Unordered product pairs bought in at least `min_support` common orders.
 
     Only products that are themselves in `min_support` orders can be in such
     a pair, so baskets are pruned to those products before pairing; pairs
-    are counted with a map-side combined aggregate.
+    are counted with a map-side combined aggregate.  An order's products fall
+    into parts of about `part_size`, and each two parts meet under a key of
+    their own, so the pairs of a very large order are spread over tasks.
     """
     baskets = orders.filter(F.col("product_id").isNotNull()).select("order_id", "product_id").distinct()
     frequent = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("_n")).filter(
         F.col("_n") >= min_support).select("product_id")
     kept = baskets.join(frequent, "product_id", "left_semi")
-    a = kept.select("order_id", F.col("product_id").alias("product_a"))
-    b = kept.select("order_id", F.col("product_id").alias("product_b"))
-    pairs = a.join(b, "order_id").filter(F.col("product_a") < F.col("product_b"))
+    parts = kept.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / part_size).cast("int").alias("_parts"))
+    placed = kept.join(parts, "order_id").select(
+        "order_id", "product_id", F.pmod(F.xxhash64("product_id"), "_parts").cast("int").alias("_own"),
+        F.sequence(F.lit(0), F.col("_parts") - 1).alias("_all"))
+    a = placed.select("order_id", F.col("product_id").alias("product_a"), F.col("_own").alias("_i"),
+                      F.explode("_all").alias("_j"))
+    b = placed.select("order_id", F.col("product_id").alias("product_b"), F.explode("_all").alias("_i"),
+                      F.col("_own").alias("_j"))
+    pairs = a.join(b, ["order_id", "_i", "_j"]).filter(F.col("product_a") < F.col("product_b"))
     return pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("orders_together")).filter(
         F.col("orders_together") >= min_support)
 
@@ -190,3 +198,31 @@ def product_affinity_lift(orders: DataFrame, min_support: int = 3) -> DataFrame:
         (together / F.col("_nb")).alias("confidence_b_to_a"),
         (together * n / (F.col("_na") * F.col("_nb"))).alias("lift"),
     )
+
+
+def purchase_journeys(orders: DataFrame, activity: DataFrame) -> DataFrame:
+    """Per customer and purchase day: its orders, and the site events since the previous purchase day.
+
+    Orders and events are first added up per customer and day, so the windows
+    over a customer hold one row a day.  An event belongs to the first purchase
+    day on or after it; events after the last purchase belong to none.
+    """
+    bought = orders.filter(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()).groupBy(
+        "customer_id", F.col("order_date").alias("_day")).agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").cast("decimal(38,2)").alias("spend"))
+    seen = activity.filter(F.col("customer_id").isNotNull() & F.col("activity_time").isNotNull()).groupBy(
+        "customer_id", F.to_date("activity_time").alias("_day")).agg(
+        F.count(F.lit(1)).alias("events"), F.count(F.when(normalized_type() == "view", 1)).alias("views"),
+        F.max("activity_time").alias("last_event_time"))
+    backwards = Window.partitionBy("customer_id").orderBy(F.desc("_day"))
+    days = bought.join(seen, ["customer_id", "_day"], "full").withColumn("purchase_day", F.last(
+        F.when(F.col("orders").isNotNull(), F.col("_day")), ignorenulls=True).over(
+        backwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    journeys = days.filter(F.col("purchase_day").isNotNull()).groupBy("customer_id", "purchase_day").agg(
+        F.max("orders").alias("orders"), F.max("spend").alias("spend"),
+        F.coalesce(F.sum("events"), F.lit(0)).alias("events"), F.coalesce(F.sum("views"), F.lit(0)).alias("views"),
+        F.max("last_event_time").alias("last_event_time"))
+    previous = F.lag("purchase_day").over(Window.partitionBy("customer_id").orderBy("purchase_day"))
+    return journeys.select("customer_id", "purchase_day", "orders", "spend",
+                           F.datediff("purchase_day", previous).alias("days_since_previous"),
+                           "events", "views", "last_event_time")

@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..schemas import ENTITIES, LOAD_TS, SOURCE_FILE
+from .dedup import newest_per_key
 from .facts import AMOUNT_TYPE
 from .marts import SUM_TYPE
+from .validation import passing
 
 
 def order_grain(orders: DataFrame) -> DataFrame:
@@ -83,3 +86,38 @@ def category_revenue_share(allocated: DataFrame, products: DataFrame) -> DataFra
         "year", "category").agg(F.sum("_rev").alias("revenue"))
     year_total = F.sum("revenue").over(Window.partitionBy("year"))
     return by_cat.withColumn("share", F.col("revenue") / year_total)
+
+
+def revenue_restatement(raw_orders: DataFrame) -> DataFrame:
+    """Revenue and orders per order month as each monthly close knew them.
+
+    A close knows the newest row of each order that landed before the month's
+    end, if it passes the rules.  An order's newest row per landing month holds
+    until its next one, so it adds to its order month in one close and leaves
+    in a later one; running sums over these changes give every close without
+    repeating the orders.
+    """
+    landed = F.trunc(LOAD_TS, "month")
+    rows = raw_orders.filter(F.col("order_id").isNotNull()).withColumn("_month", landed)
+    newest = newest_per_key(rows, ["order_id", "_month"], [LOAD_TS, SOURCE_FILE, *ENTITIES["orders"].columns[1:]])
+    until = F.lead("_month").over(Window.partitionBy("order_id").orderBy("_month"))
+    known = passing(newest.withColumn("_until", until), "orders")
+    changes = known.select(
+        F.trunc("order_date", "month").alias("order_month"),
+        F.explode(F.array(F.struct(F.col("_month").alias("close_month"), F.lit(1).alias("sign")),
+                          F.struct(F.col("_until").alias("close_month"), F.lit(-1).alias("sign")))).alias("_c"),
+        "total_amount").filter(F.col("_c.close_month").isNotNull())
+    sums = changes.groupBy("order_month", F.col("_c.close_month").alias("close_month")).agg(
+        F.sum("_c.sign").alias("orders"),
+        F.sum(F.col("total_amount") * F.col("_c.sign")).cast("decimal(38,2)").alias("revenue"))
+    # Each order month has a row in every close from its first change on.
+    last = raw_orders.agg(F.max(landed)).scalar()
+    closes = sums.groupBy("order_month").agg(F.min("close_month").alias("_first")).select(
+        "order_month", F.explode(F.sequence("_first", last, F.expr("interval 1 month"))).alias("close_month"),
+        F.lit(0).cast("bigint").alias("orders"), F.lit(0).cast("decimal(38,2)").alias("revenue"))
+    by_close = sums.unionByName(closes).groupBy("order_month", "close_month").agg(
+        F.sum("orders").alias("orders"), F.sum("revenue").alias("revenue"))
+    so_far = Window.partitionBy("order_month").orderBy("close_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return by_close.select(
+        "close_month", "order_month", F.sum("orders").over(so_far).alias("orders"),
+        F.sum("revenue").over(so_far).cast("decimal(38,2)").alias("revenue")).filter("orders > 0")

@@ -19,6 +19,10 @@ CUSTOMER_DIM_COLUMNS = [
     "effective_start", "effective_end", "is_current",
 ]
 PRODUCT_DIM_COLUMNS = ["product_sk", "product_id", "product_name", "category", "price"]
+CUSTOMER_DIM_DDL = (
+    "customer_sk bigint, customer_id string, name string, city string, signup_date date, "
+    "effective_start timestamp_ntz, effective_end timestamp_ntz, is_current boolean")
+PRODUCT_DIM_DDL = "product_sk bigint, product_id string, product_name string, category string, price decimal(10,2)"
 
 
 def increment_sources(raw: DataFrame, entity: str) -> DataFrame:

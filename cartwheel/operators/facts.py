@@ -15,10 +15,13 @@ FACT_COLUMNS = [
     "order_date", "quantity", "total_amount",
 ]
 AMOUNT_TYPE = "decimal(18,0)"
+FACT_DDL = (
+    "order_id string, order_item_id string, customer_id string, product_id string, customer_sk bigint, "
+    "product_sk bigint, order_date date, quantity bigint, total_amount decimal(18,0)")
 
 
 def fact_lines(orders: DataFrame, items: DataFrame, customers: DataFrame, products: DataFrame,
-               amount_scale: int = 0) -> DataFrame:
+               amount_scale: int = 0, previous: DataFrame | None = None) -> DataFrame:
     """Fact rows plus the unrounded `order_total`.
 
     Orders left-join their lines (an order without lines keeps one row with
@@ -26,7 +29,8 @@ def fact_lines(orders: DataFrame, items: DataFrame, customers: DataFrame, produc
     customer version and the product, each by business key.  Unresolved
     references give NULL surrogate keys.  The order total is rounded half away
     from zero to `amount_scale` decimals (whole units by default) and repeated
-    on each line.
+    on each line.  With `previous`, an earlier fact, an order keeps the
+    customer version that it was resolved to there.
     """
     o = orders.select("order_id", "customer_id", "order_date", F.col("total_amount").alias("order_total"))
     i = items.select("order_item_id", "order_id", "product_id", "quantity")
@@ -34,6 +38,9 @@ def fact_lines(orders: DataFrame, items: DataFrame, customers: DataFrame, produc
     prods = products.select("product_id", "product_sk")
     lines = o.join(i, "order_id", "left")
     resolved = lines.join(current, "customer_id", "left").join(prods, "product_id", "left")
+    if previous is not None:
+        kept = previous.groupBy("order_id").agg(F.min("customer_sk").alias("_kept"))
+        resolved = resolved.join(kept, "order_id", "left").withColumn("customer_sk", F.coalesce("_kept", "customer_sk"))
     amount_type = AMOUNT_TYPE if amount_scale == 0 else f"decimal(18,{int(amount_scale)})"
     return resolved.withColumn("total_amount", F.col("order_total").cast(amount_type)).select(
         *FACT_COLUMNS, "order_total")
@@ -97,3 +104,12 @@ def allocated_line_context(lines: DataFrame) -> DataFrame:
     share = F.col("order_total") * F.col("quantity") / F.sum("quantity").over(Window.partitionBy("order_id"))
     return lines.filter(F.col("quantity").isNotNull()).select(
         "product_sk", "order_date", share.cast("double").alias("allocated_amount"))
+
+
+def described_fact(fact: DataFrame, history: DataFrame, products: DataFrame) -> DataFrame:
+    """The fact with the customer version and the product that each row resolves to."""
+    versions = history.select("customer_sk", F.col("effective_start").alias("version_start"), "name", "city")
+    goods = products.select("product_sk", "product_name", "category", "price")
+    return fact.join(versions, "customer_sk", "left").join(goods, "product_sk", "left").select(
+        "order_id", "order_item_id", "customer_id", "product_id", "order_date", "quantity", "total_amount",
+        "version_start", "name", "city", "product_name", "category", "price")

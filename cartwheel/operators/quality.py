@@ -37,20 +37,42 @@ def load_exceptions(quarantined: DataFrame) -> DataFrame:
         "error_record"))
 
 
-def validation_exceptions(raw: DataFrame, entity: str) -> DataFrame:
-    """One row per surviving newest row and failed rule."""
+def validation_exceptions(raw: DataFrame, entity: str, per_increment: bool = False) -> DataFrame:
+    """One row per surviving newest row (of each load time when `per_increment`) and failed rule."""
+    return _with_error_id(_failed_rules(raw, entity, per_increment))
+
+
+def _failed_rules(raw: DataFrame, entity: str, per_increment: bool) -> DataFrame:
     e = ENTITIES[entity]
-    checked = with_rule_results(survivors(raw, entity), entity).filter(~F.col("_passes"))
+    checked = with_rule_results(survivors(raw, entity, per_increment), entity).filter(~F.col("_passes"))
     rules = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(r.column).alias("column"),
                                F.lit(r.error_type).alias("type"), F.lit(r.message).alias("message"))
                       for i, r in enumerate(e.rules)])
     failed = F.filter(rules, lambda r: F.array_contains(F.col("_failed_rules"), r["i"]))
     rows = checked.select(
         F.col(e.key).alias("business_key"), _record_json(e.raw_columns).alias("error_record"),
-        F.explode(failed).alias("_r"))
-    return _with_error_id(rows.select(
+        F.col(LOAD_TS).alias("landed_at"), F.explode(failed).alias("_r"))
+    return rows.select(
         F.lit(entity).alias("source_table"), "business_key", F.col("_r.type").alias("error_type"),
-        F.col("_r.column").alias("failed_column"), F.col("_r.message").alias("error_message"), "error_record"))
+        F.col("_r.column").alias("failed_column"), F.col("_r.message").alias("error_message"), "error_record",
+        "landed_at")
+
+
+def increment_exceptions(quarantined: DataFrame, raw: DataFrame, entity: str) -> DataFrame:
+    """Exceptions of newly landed rows: failed conversions, and rules that a load time's survivors fail.
+
+    Records landed several times count each time; their copies are numbered,
+    so ids are distinct and a retry gives the same ones.
+    """
+    content = ["source_table", "business_key", "error_type", "failed_column", "error_record", "landed_at"]
+    skipped = quarantined.select(
+        F.col("entity").alias("source_table"), F.col("record_key").alias("business_key"),
+        F.lit(VALUE_CHECK).alias("error_type"), F.explode("failed_columns").alias("failed_column"),
+        F.col("raw_record").alias("error_record"), "landed_at")
+    copies = skipped.groupBy(*content).agg(F.count(F.lit(1)).alias("_n")).select(
+        *content, F.explode(F.sequence(F.lit(1).cast("bigint"), "_n")).alias("_copy"))
+    failed = _failed_rules(raw, entity, per_increment=True).select(*content, F.lit(0).cast("bigint").alias("_copy"))
+    return copies.unionByName(failed).select(stable_id(*content, "_copy").alias("error_id"), *content)
 
 
 def orphans(validated: dict[str, DataFrame]) -> DataFrame:
@@ -118,22 +140,28 @@ def reconciliation(converted: DataFrame, raw: DataFrame, entity: str) -> DataFra
 
 
 def duplicate_profile(raw: DataFrame, entity: str) -> DataFrame:
-    """Exact copies, re-sent records and changed keys of one raw feed."""
+    """Exact copies, re-sent records and changed keys of one raw feed.
+
+    The feed is read once: rows are counted per whole row, then per record,
+    then per key, each count carrying the ones before it.
+    """
     e = ENTITIES[entity]
-    business = e.columns
-    records = raw.select(*business).distinct()
-    key_versions = records.filter(F.col(e.key).isNotNull()).groupBy(e.key).agg(
-        F.count(F.lit(1)).alias("_versions"))
-    keys = key_versions.agg(
-        F.count(F.lit(1)).alias("distinct_keys"),
-        F.count(F.when(F.col("_versions") >= 2, 1)).alias("changed_keys"))
-    distinct_rows = raw.select(*e.raw_columns).distinct().agg(F.count(F.lit(1))).scalar()
-    return keys.select(
-        F.lit(entity).alias("entity"),
-        raw.agg(F.count(F.lit(1))).scalar().alias("rows"),
-        distinct_rows.alias("distinct_rows"),
-        records.agg(F.count(F.lit(1))).scalar().alias("distinct_records"),
-        "distinct_keys", "changed_keys")
+    whole = raw.groupBy(*e.raw_columns).agg(F.count(F.lit(1)).alias("_rows"))
+    records = whole.groupBy(*e.columns).agg(F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
+    keys = records.groupBy(e.key).agg(
+        F.sum("_rows").alias("_rows"), F.sum("_distinct").alias("_distinct"), F.count(F.lit(1)).alias("_versions"))
+    known = F.col(e.key).isNotNull()
+
+    def total(c: str):
+        return F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+
+    return keys.agg(
+        total("_rows").alias("rows"),
+        total("_distinct").alias("distinct_rows"),
+        total("_versions").alias("distinct_records"),
+        F.count(F.when(known, 1)).alias("distinct_keys"),
+        F.count(F.when(known & (F.col("_versions") >= 2), 1)).alias("changed_keys"),
+    ).select(F.lit(entity).alias("entity"), "*")
 
 
 def late_data_report(raw_orders: DataFrame, raw_activity: DataFrame) -> DataFrame:

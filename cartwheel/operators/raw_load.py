@@ -15,6 +15,9 @@ from ..functions.parsing import clean_text, normalize_key, typed
 from ..schemas import ENTITIES, LOAD_TS, SOURCE_FILE
 
 _FAILED = "_failed_columns"
+QUARANTINE_DDL = (
+    "entity string, record_key string, failed_columns array<string>, raw_record string, source_file string, "
+    "landed_at timestamp_ntz")
 
 
 def convert(feed: DataFrame, entity: str, normalize_keys: bool = True) -> DataFrame:

@@ -388,3 +388,20 @@ def anomaly_detection_job(spark: SparkSession, feeds_dir: str, warehouse: str |
 
 def product_affinity_lift(spark: SparkSession, feeds_dir: str, min_support: int = 3) -> DataFrame:
     return behaviour.product_affinity_lift(Layers(spark, feeds_dir).order_mart, min_support)
+
+
+def purchase_journeys(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    v = Layers(spark, feeds_dir).validated
+    return behaviour.purchase_journeys(v["orders"], v["user_activity"])
+
+
+def revenue_restatement(spark: SparkSession, feeds_dir: str) -> DataFrame:
+    return dashboard.revenue_restatement(Layers(spark, feeds_dir).raw("orders"))
+
+
+def recommendation_backtest(spark: SparkSession, feeds_dir: str, cutoff: str = "2024-09-30", window: int = 90,
+                            k: int = 5) -> DataFrame:
+    layers = Layers(spark, feeds_dir)
+    layers.shared_fact  # written once; both marts read it
+    return analytics.recommendation_backtest(
+        layers.customer_mart, layers.order_mart, marts.product_mart(layers.products, layers.shared_fact), cutoff, window, k)

@@ -13,12 +13,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ..operators import anomalies, dimensions, facts, marts
 from ..operators.numbering import materialize
-from ..operators.raw_load import convert, quarantine, raw_table
+from ..operators.raw_load import QUARANTINE_DDL, convert, quarantine, raw_table
 from ..operators.validation import validate
-from ..schemas import ENTITIES
+from ..schemas import ENTITIES, raw_ddl
+from ..sources import tables
 from ..sources.feeds import read_feed
 
 
@@ -113,3 +115,18 @@ class Layers:
     @cached_property
     def product_mart(self) -> DataFrame:
         return marts.product_mart(self.products, self.fact)
+
+
+class LandedTables:
+    """The raw and quarantine tables that the landing ingest keeps in a warehouse.
+
+    `after` and `upto` bound the ingest batches that are read.
+    """
+
+    def __init__(self, spark: SparkSession, warehouse: str, after: int | None = None, upto: int | None = None):
+        def read(table: str, ddl: str) -> DataFrame:
+            before = None if upto is None else upto + 1
+            return tables.read_batches(spark, f"{warehouse}/{table}", StructType.fromDDL(ddl), before=before, after=after)
+
+        self.raws = {e: read(f"raw/{e}", raw_ddl(e)) for e in ENTITIES}
+        self.quarantines = {e: read(f"quarantine/{e}", QUARANTINE_DDL) for e in ENTITIES}

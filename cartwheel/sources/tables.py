@@ -10,6 +10,9 @@ that its own plan reads.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -47,6 +50,13 @@ def child_numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
     return sorted(out)
 
 
+def side_by_side(work: Callable[[str], DataFrame], names: Iterable[str]) -> list[DataFrame]:
+    """`work` of each name, in their order. Their jobs run at the same time, as small ones leave most cores idle."""
+    names = list(names)
+    with ThreadPoolExecutor(len(names)) as pool:
+        return list(pool.map(work, names))
+
+
 def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 

@@ -26,15 +26,15 @@ def matrix():
     return np.concatenate([base, near, group, np.repeat(base[5:6], 30, 0)]).astype(np.float32)
 
 
-def test_duplicates_against_all_pairs(spark, matrix):
+def test_duplicates_against_all_pairs(spark, matrix, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "TILE", 40)
     unit = matrix.astype(float) / np.linalg.norm(matrix.astype(float), axis=1)[:, None]
     linked = unit @ unit.T >= 0.9
     np.fill_diagonal(linked, False)
     found = {r.vec_id: r for r in embedding_dedup.near_duplicates(frame(spark, matrix), cell=50).collect()}
     assert len(found) == len(matrix) + len(ODD)
     links = np.array([found[i].n_links for i in range(len(matrix))])
-    assert (links <= linked.sum(1)).all()
-    assert links.sum() >= 0.95 * linked.sum()
+    assert links.tolist() == linked.sum(1).tolist()
     for i in range(len(matrix), len(found)):
         assert (found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True)
     assert all(r.kept == (r.component_id == r.vec_id) and r.component_id <= r.vec_id for r in found.values())
@@ -42,6 +42,16 @@ def test_duplicates_against_all_pairs(spark, matrix):
     assert [one_cell[i] for i in range(len(matrix))] == linked.sum(1).tolist()
 
 
+def test_no_link_is_missed_among_many_cells(spark):
+    rng = np.random.default_rng(7)
+    base = rng.normal(size=(800, 64))
+    near = (base + 0.46 * rng.normal(size=base.shape)).astype(np.float32).astype(float)
+    unit = np.concatenate([base.astype(np.float32).astype(float), near])
+    unit /= np.linalg.norm(unit, axis=1)[:, None]
+    found = embedding_dedup.near_duplicates(frame(spark, np.concatenate([base, near]).astype(np.float32)), cell=4).collect()
+    assert sum(r.n_links for r in found) == (unit @ unit.T >= 0.9).sum() - len(unit) > 800
+
+
 def test_quantisation_bound_holds(matrix):
     unit = matrix.astype(float) / np.linalg.norm(matrix.astype(float), axis=1)[:, None]
     small, scale, lost = embedding_dedup.quantise(unit)

@@ -100,19 +100,22 @@ def _candidates(shingles: np.ndarray, groups: dict[int, list[tuple[str, np.ndarr
     return {key: np.unique(np.concatenate(found)) for key, found in hits.items()}
 
 
-def find_passages(shingles: np.ndarray, groups: dict[int, list[tuple[str, np.ndarray]]]) -> list[tuple[str, int, int, float]]:
-    """Name, first and last word, and containment of each passage in one run of 5-grams."""
+def find_passages(shingles: np.ndarray, of_text: np.ndarray,
+                  groups: dict[int, list[tuple[str, np.ndarray]]]) -> list[tuple[int, str, int, int, float]]:
+    """Text, name, first and last word in it, and containment of each passage in the 5-grams of a run of texts."""
     out = set()
     for (power, k), starts in _candidates(shingles, groups).items():
         name, grams = groups[power][k]
         for start in starts.tolist():
             window = shingles[start << power:(start + 2) << power]
             inside = np.flatnonzero(np.isin(window, grams))
-            breaks = np.flatnonzero(np.diff(inside) > 2 * WORDS + len(grams) // 4) + 1
-            for run in np.split(inside, breaks):
+            text = np.searchsorted(of_text, (start << power) + inside, "right") - 1
+            breaks = np.flatnonzero((np.diff(inside) > 2 * WORDS + len(grams) // 4) | (np.diff(text) > 0)) + 1
+            for run, own in zip(np.split(inside, breaks), np.split(text, breaks), strict=True):
                 held = len(np.unique(window[run])) / len(grams)
                 if held >= CONTAINED:
-                    out.add((name, (start << power) + int(run[0]), (start << power) + int(run[-1]) + WORDS - 1, held))
+                    first = (start << power) - int(of_text[own[0]])
+                    out.add((int(own[0]), name, first + int(run[0]), first + int(run[-1]) + WORDS - 1, held))
     return sorted(out)
 
 
@@ -135,10 +138,7 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 shingles, of_text = shingle_hashes(*word_hashes(data, bounds, alphanumeric=True), WORDS)
                 if not len(shingles):
                     continue
-                for name, start, stop, held in find_passages(shingles, groups):
-                    doc = int(np.searchsorted(of_text, start, "right")) - 1
-                    if stop - WORDS + 1 < of_text[doc + 1]:
-                        rows.append((first + doc, name, start - int(of_text[doc]), stop - int(of_text[doc]), held))
+                rows += [(first + doc, *passage) for doc, *passage in find_passages(shingles, of_text, groups)]
             rows.sort(key=lambda r: (r[0], r[1], -r[4], r[2]))
             kept: list[tuple] = []
             for row in rows:

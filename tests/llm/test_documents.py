@@ -187,6 +187,13 @@ def test_license_passages(spark):
     assert found == [(1, "MIT", 70), (2, "GPL-3.0", 70), (7, "GPL-3.0", 0), (7, "GPL-3.0", 70 + size)]
 
 
+def test_license_passages_of_neighbouring_documents(spark):
+    notice = license_scan.TEMPLATES["MPL-2.0"][0]
+    texts = spark.createDataFrame([(i, notice) for i in range(50)], "doc_id long, text string").coalesce(1)
+    found = sorted((r.doc_id, r.license, r.first_word) for r in license_scan.scan_licenses(texts).collect())
+    assert found == [(i, "MPL-2.0", 0) for i in range(50)]
+
+
 def test_permutation_is_one_to_one():
     for n in (1, 2, 5, 16, 17, 1000):
         for key in (0, 9):

@@ -9,7 +9,10 @@ length lies whole in one window.
 
 from __future__ import annotations
 
+from bisect import bisect
+from collections.abc import Iterable
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -119,6 +122,16 @@ def find_passages(shingles: np.ndarray, of_text: np.ndarray,
     return sorted(out)
 
 
+def _apart(passages: Iterable[tuple]) -> list[tuple]:
+    """The passages of a text that overlap none before them; first and last word are the third and fourth field."""
+    kept: list[tuple] = []
+    for row in passages:
+        at = bisect(kept, row[2], key=lambda r: r[2])
+        if (at == 0 or kept[at - 1][3] < row[2]) and (at == len(kept) or row[3] < kept[at][2]):
+            kept.insert(at, row)
+    return kept
+
+
 def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                   templates: dict[str, tuple[str, ...]] = TEMPLATES) -> DataFrame:
     """A row for each licence passage: `doc_id`, `license`, `first_word`, `last_word`, `containment`.
@@ -141,10 +154,8 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 rows += [(first + doc, *passage) for doc, *passage in find_passages(shingles, of_text, groups)]
             rows.sort(key=lambda r: (r[0], r[1], -r[4], r[2]))
             kept: list[tuple] = []
-            for row in rows:
-                near = [r for r in reversed(kept[-64:]) if r[:2] == row[:2]]
-                if all(row[2] > r[3] or row[3] < r[2] for r in near):
-                    kept.append(row)
+            for _, own in groupby(rows, key=lambda r: r[:2]):
+                kept += _apart(own)
             doc, name, start, stop, held = zip(*kept, strict=True) if kept else [()] * 5
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0).take(pa.array(doc, pa.int64())), pa.array(name, pa.string()), pa.array(start, pa.int64()),

@@ -194,6 +194,14 @@ def test_license_passages_of_neighbouring_documents(spark):
     assert found == [(i, "MPL-2.0", 0) for i in range(50)]
 
 
+def test_license_passages_of_a_long_document_do_not_overlap(spark):
+    gpl, rng = license_scan.TEMPLATES["GPL-3.0"][1], np.random.default_rng(4)
+    text = " ".join(f"{gpl} {random_text(rng, int(n))}" for n in rng.integers(30, 90, 200))
+    rows = license_scan.scan_licenses(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    found = sorted((r.first_word, r.last_word) for r in rows)
+    assert len(found) == 200 and all(a[1] < b[0] for a, b in zip(found, found[1:]))
+
+
 def test_permutation_is_one_to_one():
     for n in (1, 2, 5, 16, 17, 1000):
         for key in (0, 9):

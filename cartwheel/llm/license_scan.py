@@ -39,10 +39,28 @@ TEMPLATES = {
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with "
         "the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0"),
+    "GPL-2.0": (
+        "This work is licensed under the GNU General Public License, version 2.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License version 2 as published by the Free Software Foundation."),
     "GPL-3.0": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public "
         "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    "LGPL-2.1": (
+        "This work is licensed under the GNU Lesser General Public License, version 2.1.",
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) any later version."),
+    "LGPL-3.0": (
+        "This work is licensed under the GNU Lesser General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
+    "AGPL-3.0": (
+        "This work is licensed under the GNU Affero General Public License, version 3.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+        "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version."),
     "BSD": (
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
         "following conditions are met:",),
@@ -54,8 +72,22 @@ TEMPLATES = {
     "CC-BY-NC-4.0": (
         "Licensed under CC BY-NC 4.0.",
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    "CC-BY-SA-4.0": (
+        "Licensed under CC BY-SA 4.0.",
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
     "CC-BY-4.0": (
         "Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    "CC0-1.0": (
+        "Licensed under CC0 1.0.", "This work is licensed under CC0 1.0 Universal.",
+        "This work is marked with CC0 1.0 Universal.",
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this "
+        "software to the public domain worldwide. This software is distributed without any warranty.",
+        "has waived all copyright and related or neighboring rights to this work."),
+    "Unlicense": (
+        "This project is released under the Unlicense.", "This project is licensed under the Unlicense.",
+        "This is free and unencumbered software released into the public domain.",
+        "Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or as "
+        "a compiled binary, for any purpose, commercial or non-commercial, and by any means."),
 }
 
 
@@ -138,9 +170,9 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
 
     Words are runs of letters and digits, counted from 0, without regard to
     case.  A passage holds 80 % or more of a template's word 5-grams, without a
-    gap longer than a quarter of the template and ten words.  Where
-    passages of one licence overlap, the one that holds most counts.  Null and
-    empty texts have none.
+    gap longer than a quarter of the template and ten words.  Where passages
+    overlap, of one licence or several, the one that holds most of its template
+    counts, so a version isn't taken for another.  Null and empty texts have none.
     """
     groups = grouped_templates(templates)
 
@@ -152,9 +184,9 @@ def scan_licenses(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                 if not len(shingles):
                     continue
                 rows += [(first + doc, *passage) for doc, *passage in find_passages(shingles, of_text, groups)]
-            rows.sort(key=lambda r: (r[0], r[1], -r[4], r[2]))
+            rows.sort(key=lambda r: (r[0], -r[4], r[2], -r[3], r[1]))
             kept: list[tuple] = []
-            for _, own in groupby(rows, key=lambda r: r[:2]):
+            for _, own in groupby(rows, key=lambda r: r[0]):
                 kept += _apart(own)
             doc, name, start, stop, held = zip(*kept, strict=True) if kept else [()] * 5
             yield pa.RecordBatch.from_arrays(

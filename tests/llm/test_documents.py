@@ -202,6 +202,14 @@ def test_license_passages_of_a_long_document_do_not_overlap(spark):
     assert len(found) == 200 and all(a[1] < b[0] for a, b in zip(found, found[1:]))
 
 
+def test_each_notice_gives_its_own_license(spark):
+    texts = [(name, text) for name, all_texts in license_scan.TEMPLATES.items() for text in all_texts]
+    docs = spark.createDataFrame([(i, f"{'word ' * 20}{text}") for i, (_, text) in enumerate(texts)], "doc_id long, text string")
+    found = sorted((r.doc_id, r.license) for r in license_scan.scan_licenses(docs).collect())
+    assert found == [(i, name) for i, (name, _) in enumerate(texts)]
+    assert {"GPL-2.0", "LGPL-2.1", "LGPL-3.0", "AGPL-3.0", "CC-BY-SA-4.0", "CC0-1.0", "Unlicense"} <= {name for name, _ in texts}
+
+
 def test_permutation_is_one_to_one():
     for n in (1, 2, 5, 16, 17, 1000):
         for key in (0, 9):

@@ -4,11 +4,11 @@ A text is cut before each run of spaces; the vocabulary has no piece with a
 space after another character, so the parts are independent.  Within a part,
 the neighbouring pair whose union is the best-ranked piece merges first, the
 leftmost of equals, until no pair is left.  With dropout, a keyed hash of
-the seed, the part and the pair's place skips some candidate merges, so the same
-word is cut in different ways, yet reruns agree.
+the seed, the document, the part's place in it and the pair's place skips some candidate
+merges, so each occurrence of a word is cut in its own way, yet reruns agree.
 
-Parts are short and repeat, so each different part of a batch is encoded once, and
-all parts of a batch take their next merge together.  A long part without spaces runs
+Parts are short and repeat, so without dropout each different part of a batch is encoded
+once.  All parts of a batch take their next merge together.  A long part without spaces runs
 through an agenda instead, with the same outcome.
 """
 
@@ -27,7 +27,6 @@ from .words import gather, mix, span_hashes, text_slices
 
 SPACE = "▁"
 LONG_PART = 64
-VARIANTS = 4
 _NONE = np.iinfo(np.int64).max
 _PLACE = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 
@@ -184,7 +183,7 @@ def encode_parts(pieces: Pieces, data: np.ndarray, bounds: np.ndarray, keys: np.
 
 
 class _Encoder:
-    """Encodes runs of texts, keeping the parts that it has met."""
+    """Encodes runs of texts; without dropout, keeps the parts that it has met."""
 
     def __init__(self, pieces: Pieces, dropout: float):
         self.pieces, self.dropout = pieces, dropout
@@ -203,7 +202,12 @@ class _Encoder:
         starts = np.flatnonzero(opens)
         ends = np.append(starts[1:], len(data))
         of_text = np.searchsorted(starts, bounds)
-        hashes = mix(span_hashes(data, starts, ends, fold=False) + np.repeat(keys, np.diff(of_text)))
+        if self.dropout:
+            place = np.arange(len(starts)) - np.repeat(of_text[:-1], np.diff(of_text))
+            own = mix(np.repeat(keys, np.diff(of_text)) + mix(place.astype(np.uint64) + np.uint64(1)))
+            out, sizes = encode_parts(self.pieces, data, np.append(starts, len(data)), own, self.dropout)
+            return out, np.diff(np.concatenate([[0], np.cumsum(sizes)])[of_text])
+        hashes = span_hashes(data, starts, ends, fold=False)
         parts, sample, place = np.unique(hashes, return_index=True, return_inverse=True)
         at = np.searchsorted(self.known, parts)
         new = np.ones(len(parts), bool) if not len(self.known) else self.known[np.minimum(at, len(self.known) - 1)] != parts
@@ -224,21 +228,23 @@ class _Encoder:
         return out, totals
 
 
-def encode(text: Column, doc_id: Column, model: str, dropout: float = 0.0, seed: int = 0) -> Column:
+def encode(text: Column, doc_id: Column, model: str, dropout: float = 0.0, seed: int = 0,
+           turn: Column | None = None) -> Column:
     """An `array<int>` column with the piece ids of each text; null for null, empty for an empty text.
 
     `model` is the path of a SentencePiece merge model with byte fallback that
     every worker can read.  `dropout` is the chance that a candidate merge is
-    skipped; `seed` and `doc_id` choose one of a few variants of each word.
+    skipped; `seed`, `doc_id`, the word's place and `turn`, the number of the
+    repetition where a document is taken more than once, decide which are.
     """
 
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array, keys: pa.Array) -> pa.Array:
         encoder = _Encoder(load_pieces(model), dropout)
-        variant = mix((keys.to_numpy(zero_copy_only=False) % VARIANTS).astype(np.uint64) + np.uint64(seed * VARIANTS))
+        own = keys.to_numpy(zero_copy_only=False).view(np.uint64)
         values, sizes = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
         for first, end, data, bounds in text_slices(texts, before=b" "):
-            found, totals = encoder.encode(data, bounds, variant[first:end] if dropout else np.zeros(end - first, np.uint64))
+            found, totals = encoder.encode(data, bounds, own[first:end])
             empty = np.diff(bounds) == 1
             if empty.any():
                 found, totals = found[np.repeat(~empty, totals)], np.where(empty, 0, totals)
@@ -247,7 +253,7 @@ def encode(text: Column, doc_id: Column, model: str, dropout: float = 0.0, seed:
         offsets = np.cumsum(np.concatenate(sizes)).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values)), mask=texts.is_null())
 
-    return ids(text, F.xxhash64(doc_id, F.lit(seed)).bitwiseAND(F.lit(0xFFFF)))
+    return ids(text, F.xxhash64(doc_id, F.lit(seed), turn if turn is not None else F.lit(1)))
 
 
 def decode(ids: Column, model: str) -> Column:

@@ -1,7 +1,7 @@
 """From raw documents to token ids: language, near duplicates, source mix, encoding.
 
 Each stage takes the documents that the one before kept and returns those that
-it keeps, with the same columns; the last returns piece ids.  `run` stores each
+it keeps, with the same columns; the mix adds `turn`, the last returns piece ids.  `run` stores each
 stage's result in the cluster's shared folder, so a lost executor repeats no
 earlier stage.
 """
@@ -29,18 +29,19 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents repeated as the source mix asks; those that it doesn't take go.
+    """Documents repeated as the source mix asks, numbered by `turn`; those that it doesn't take go.
 
     A document of which the mix takes a part is there if the part is half or more.
     """
     taken = mixing.mix_sources(docs).filter("taken > 0").select(
         "doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_times")).filter("_times > 0")
-    return docs.join(taken, "doc_id").withColumn("_turn", F.explode(F.sequence(F.lit(1), "_times"))).select(docs.columns)
+    return docs.join(taken, "doc_id").select(
+        *docs.columns, F.explode(F.sequence(F.lit(1), "_times")).alias("turn"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Piece ids of each document, with merge dropout."""
-    ids = pieces.encode(F.col("text"), F.col("doc_id"), merge_model(), dropout=0.1)
+    """Piece ids of each document, with merge dropout that differs between its repetitions."""
+    ids = pieces.encode(F.col("text"), F.col("doc_id"), merge_model(), dropout=0.1, turn=F.col("turn"))
     return docs.select("doc_id", "source", "lang", ids.alias("piece_ids"))
 
 

@@ -136,6 +136,14 @@ def test_encoding_equals_the_library_and_decodes(docs):
     assert sum(len(r.one or []) for r in rows) > sum(len(r.ids or []) for r in rows)
 
 
+def test_dropout_differs_between_places_documents_and_turns(spark):
+    texts = spark.range(40).select(F.col("id").alias("doc_id"), F.lit(" international" * 50).alias("text"))
+    ids = [pieces.encode(F.col("text"), F.col("doc_id"), MODEL, 0.3, turn=F.lit(turn)) for turn in (1, 2)]
+    rows = texts.select(ids[0].alias("one"), ids[1].alias("two")).collect()
+    assert len({tuple(x) for r in rows for x in (r.one, r.two)}) == 80
+    assert all(r.one != r.one[:len(r.one) // 50] * 50 for r in rows)
+
+
 def test_joint_merges_equal_the_agenda():
     model = pieces.load_pieces(MODEL)
     rng = np.random.default_rng(3)

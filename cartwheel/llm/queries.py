@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from hashlib import sha256
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import scratch_dir
-from . import (embedding_dedup, language_id, license_scan, lm_scoring, mixing, ngram_join, pieces, shards, url_filter,
-               vector_search)
+from . import (conversation_trie, embedding_dedup, infill, language_id, license_scan, lm_scoring, mixing, ngram_join, pieces,
+               secret_ledger, shards, url_filter, vector_search)
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -87,3 +91,70 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words that the training mix takes from each document."""
     return mixing.mix_sources(_read(spark, data_dir, "documents"))
+
+
+def shared_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Every node of the trie of `conversations`, with a digest of the ones that end there.
+
+    `ends_sha256` is the SHA-256 of their ids, ascending and joined by commas.  It
+    has to be taken in that order, so the ids of one node stream through one task, a batch at a time.
+    """
+    trie = conversation_trie.conversation_trie(turns, conversations)
+    ends = trie.ends.select("node.a", "node.b", "conv_id").repartition("a", "b").sortWithinPartitions("a", "b", "conv_id")
+    digests = ends.mapInArrow(_digest_runs, "a long, b long, ends_sha256 string").select(
+        F.struct("a", "b").alias("node"), "ends_sha256")
+    return trie.nodes.join(digests, "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens"),
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def _digest_runs(batches) -> Iterator[pa.RecordBatch]:
+    """The digest of the ids of each run of rows with equal `a` and `b`; runs may go on in the next batch."""
+
+    def rows(done: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist(
+            [{"a": a, "b": b, "ends_sha256": digest.hexdigest()} for (a, b), digest in done],
+            pa.schema([("a", pa.int64()), ("b", pa.int64()), ("ends_sha256", pa.string())]))
+
+    node, digest = None, None
+    for batch in batches:
+        a, b, ids = (c.to_numpy() for c in batch.columns)
+        starts = np.flatnonzero((np.diff(a, prepend=0) != 0) | (np.diff(b, prepend=0) != 0) | (np.arange(len(a)) == 0))
+        done = []
+        for i, j in zip(starts.tolist(), [*starts[1:].tolist(), len(a)], strict=True):
+            text = ",".join(map(str, ids[i:j].tolist())).encode()
+            if node == (int(a[i]), int(b[i])):
+                digest.update(b"," + text)
+                continue
+            if node is not None:
+                done.append((node, digest))
+            node, digest = (int(a[i]), int(b[i])), sha256(text)
+        yield rows(done)
+    if node is not None:
+        yield rows([(node, digest)])
+
+
+def infill_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut at line ends for fill-in-the-middle training, as digests of the output and of the text rebuilt from it."""
+    made = infill.fill_in_middle(_read(spark, data_dir, "documents"), seed=7)
+    return made.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infill.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document, from a ledger that starts empty."""
+    docs = _read(spark, data_dir, "documents")
+    ledger = secret_ledger.SecretLedger(spark, scratch_dir(spark, "secret-ledger"))
+    ledger.scan(docs)
+    kinds = ("assign", "access", "hex")
+
+    def listed(spans: Column) -> Column:
+        return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+    def of_kind(*names: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*names))
+
+    return ledger.findings(docs, ["doc_id"]).select(
+        "doc_id", *[F.size(of_kind(k)).cast("long").alias(f"n_{k}") for k in kinds],
+        F.sha2(listed(of_kind(*kinds)), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))

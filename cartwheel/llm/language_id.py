@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .words import text_slices
+from .words import code_points, text_slices
 
 PROFILE_SIZE = 400
 UNDETERMINED = "und"
@@ -39,11 +39,11 @@ def _letters() -> np.ndarray:
 def letter_grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Codes of all 1- to 3-grams of letters of a run of texts, and each text's range as bounds.
 
-    Every text must start with a blank.  A run of other characters counts as one
-    word edge, which may start or end an n-gram but not stand alone or inside.
+    Every text must start with a blank, which also ends the last word of the text before.  A run of other characters counts as one
+    word edge, which may start or end an n-gram but not stand alone or inside; so does a byte that is no UTF-8.
     """
-    codes = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
-    chars = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[bounds]
+    codes, leads = code_points(data)
+    chars = np.concatenate([[0], np.cumsum(leads)])[bounds]
     letter = _letters()[codes]
     keep = letter > 0
     keep[1:] |= letter[:-1] > 0
@@ -56,10 +56,6 @@ def letter_grams(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.n
     grams[:, 0] = one
     grams[:, 1] = np.where((one > 0) | (two > 0), (one << _BITS | two) + (1 << 3 * _BITS), 0)
     grams[:, 2] = np.where(two > 0, ((one << _BITS | two) << _BITS | three) + (2 << 3 * _BITS), 0)
-    inner = at[1:-1] - 1  # the last edge of a text must not reach into the next
-    grams[inner, 1:] = 0
-    grams[inner[inner > 0] - 1, 2] = np.where(
-        letter[inner[inner > 0]] == 0, grams[inner[inner > 0] - 1, 2], 0)
     flat = grams.ravel()
     real = flat > 0
     return flat[real], np.concatenate([[0], np.cumsum(real)])[at * 3]

@@ -23,7 +23,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from .words import gather, mix, span_hashes, text_slices
+from .words import code_points, gather, mix, span_hashes, text_slices
 
 SPACE = "▁"
 LONG_PART = 64
@@ -123,8 +123,7 @@ def agenda_encode(pieces: Pieces, symbols: np.ndarray, key: np.uint64, dropout:
 def encode_parts(pieces: Pieces, data: np.ndarray, bounds: np.ndarray, keys: np.ndarray,
                  dropout: float) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all parts, one after the other, and their number in each part.  `bounds`: the parts' byte ranges."""
-    codes = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
-    lead = (data & 0xC0) != 0x80
+    codes, lead = code_points(data)
     first = pieces.char[codes][np.cumsum(lead) - 1]
     keep = lead | (first < 0)
     symbol = np.where(first < 0, pieces.byte[data], first)[keep]
@@ -228,6 +227,40 @@ class _Encoder:
         return out, totals
 
 
+def _encoded(texts: pa.Array, keys: pa.Array, model: str, dropout: float) -> tuple[pa.Array, pa.Array]:
+    """Piece ids of each text, and whether they decode to exactly its bytes."""
+    pieces = load_pieces(model)
+    encoder = _Encoder(pieces, dropout)
+    own = keys.to_numpy(zero_copy_only=False).view(np.uint64)
+    values, sizes, same = [np.empty(0, np.int32)], [np.zeros(1, np.int64)], [np.empty(0, bool)]
+    for first, end, data, bounds in text_slices(texts, before=b" "):
+        found, totals = encoder.encode(data, bounds, own[first:end])
+        spelled, ends = _spelled(pieces, found, np.concatenate([[0], np.cumsum(totals)]))
+        if np.array_equal(ends, bounds) and np.array_equal(spelled, data):
+            same.append(np.ones(end - first, bool))
+        else:
+            same.append(np.array([np.array_equal(spelled[a:b], data[c:d]) for a, b, c, d in
+                                  zip(ends, ends[1:], bounds, bounds[1:], strict=False)]))
+        empty = np.diff(bounds) == 1
+        if empty.any():
+            found, totals = found[np.repeat(~empty, totals)], np.where(empty, 0, totals)
+        values.append(found)
+        sizes.append(totals)
+    offsets = np.cumsum(np.concatenate(sizes)).astype(np.int32)
+    ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values)), mask=texts.is_null())
+    return ids, pa.array(np.concatenate(same))
+
+
+def _spelled(pieces: Pieces, ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of runs of ids, each with the blank put in front of its text, and the runs' bounds in bytes."""
+    sizes = pieces.lengths[ids]
+    return pieces.spelled[gather(pieces.starts[ids], sizes)], np.concatenate([[0], np.cumsum(sizes)])[bounds]
+
+
+def _key(doc_id: Column, seed: int, turn: Column | None) -> Column:
+    return F.xxhash64(doc_id, F.lit(seed), turn if turn is not None else F.lit(1))
+
+
 def encode(text: Column, doc_id: Column, model: str, dropout: float = 0.0, seed: int = 0,
            turn: Column | None = None) -> Column:
     """An `array<int>` column with the piece ids of each text; null for null, empty for an empty text.
@@ -236,30 +269,26 @@ def encode(text: Column, doc_id: Column, model: str, dropout: float = 0.0, seed:
     every worker can read.  `dropout` is the chance that a candidate merge is
     skipped; `seed`, `doc_id`, the word's place and `turn`, the number of the
     repetition where a document is taken more than once, decide which are.
+    Bytes that are no UTF-8 get byte pieces.
     """
+    ids = F.arrow_udf(lambda texts, keys: _encoded(texts, keys, model, dropout)[0], "array<int>")
+    return ids(text, _key(doc_id, seed, turn))
+
+
+def encode_checked(text: Column, doc_id: Column, model: str, dropout: float = 0.0, seed: int = 0,
+                   turn: Column | None = None) -> Column:
+    """A struct of `piece_ids`, as `encode` gives them, and `lossless`: whether they spell exactly the text. Each text is encoded once."""
 
-    @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array, keys: pa.Array) -> pa.Array:
-        encoder = _Encoder(load_pieces(model), dropout)
-        own = keys.to_numpy(zero_copy_only=False).view(np.uint64)
-        values, sizes = [np.empty(0, np.int32)], [np.zeros(1, np.int64)]
-        for first, end, data, bounds in text_slices(texts, before=b" "):
-            found, totals = encoder.encode(data, bounds, own[first:end])
-            empty = np.diff(bounds) == 1
-            if empty.any():
-                found, totals = found[np.repeat(~empty, totals)], np.where(empty, 0, totals)
-            values.append(found)
-            sizes.append(totals)
-        offsets = np.cumsum(np.concatenate(sizes)).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(values)), mask=texts.is_null())
+    def both(texts: pa.Array, keys: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(_encoded(texts, keys, model, dropout), ["piece_ids", "lossless"])
 
-    return ids(text, F.xxhash64(doc_id, F.lit(seed), turn if turn is not None else F.lit(1)))
+    return F.arrow_udf(both, "struct<piece_ids:array<int>,lossless:boolean>")(text, _key(doc_id, seed, turn))
 
 
 def decode(ids: Column, model: str) -> Column:
     """The text of each `array<int>` of piece ids: the exact text that was encoded; null for null."""
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("binary")
     def text(lists: pa.Array) -> pa.Array:
         pieces = load_pieces(model)
         offsets = lists.offsets.to_numpy()
@@ -268,10 +297,9 @@ def decode(ids: Column, model: str) -> Column:
         for row in range(0, len(lists), step):
             bounds = offsets[row:row + step + 1]
             flat = lists.values.slice(bounds[0], bounds[-1] - bounds[0]).to_numpy(zero_copy_only=False)
-            sizes = pieces.lengths[flat]
-            spelled = pieces.spelled[gather(pieces.starts[flat], sizes)].tobytes()
-            ends = np.concatenate([[0], np.cumsum(sizes)])[bounds - bounds[0]].tolist()
-            out += [spelled[a + 1:b].decode() for a, b in zip(ends, ends[1:], strict=False)]
-        return pa.array(out, pa.string(), mask=lists.is_null().to_numpy(zero_copy_only=False))
+            spelled, ends = _spelled(pieces, flat, bounds - bounds[0])
+            whole = spelled.tobytes()
+            out += [whole[a + 1:b] for a, b in zip(ends.tolist(), ends[1:].tolist(), strict=False)]
+        return pa.array(out, pa.binary(), mask=lists.is_null().to_numpy(zero_copy_only=False))
 
-    return text(ids)
+    return text(ids).cast("string")

@@ -15,6 +15,8 @@ from ..config import scratch_dir
 from . import (conversation_trie, embedding_dedup, infill, language_id, license_scan, lm_scoring, mixing, ngram_join, pieces,
                secret_ledger, shards, url_filter, vector_search)
 
+DIGEST_RUN = 4096
+
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
@@ -62,9 +64,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document under 10 % merge dropout, and whether they decode to the same text."""
     docs = _read(spark, data_dir, "documents")
-    ids = docs.select("doc_id", "text", pieces.encode(F.col("text"), F.col("doc_id"), merge_model(), dropout=0.1).alias("piece_ids"))
-    return ids.select("doc_id", F.size("piece_ids").alias("n_pieces"), "piece_ids",
-                      pieces.decode(F.col("piece_ids"), merge_model()).eqNullSafe(F.col("text")).alias("lossless"))
+    made = docs.select("doc_id", pieces.encode_checked(F.col("text"), F.col("doc_id"), merge_model(), dropout=0.1).alias("made"))
+    return made.select("doc_id", F.size("made.piece_ids").alias("n_pieces"), "made.piece_ids", "made.lossless")
 
 
 def license_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,12 +97,15 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def shared_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     """Every node of the trie of `conversations`, with a digest of the ones that end there.
 
-    `ends_sha256` is the SHA-256 of their ids, ascending and joined by commas.  It
-    has to be taken in that order, so the ids of one node stream through one task, a batch at a time.
+    `ends_sha256` is the SHA-256 of their ids, ascending and joined by commas.  Ids are
+    sorted and joined in runs of a bounded size, on all tasks.  Only the digest has to be taken in
+    order, so the runs of one node stream through one task, a batch at a time.
     """
     trie = conversation_trie.conversation_trie(turns, conversations)
-    ends = trie.ends.select("node.a", "node.b", "conv_id").repartition("a", "b").sortWithinPartitions("a", "b", "conv_id")
-    digests = ends.mapInArrow(_digest_runs, "a long, b long, ends_sha256 string").select(
+    ends = conversation_trie.numbered(trie.ends, "node", [F.col("conv_id")], "place")
+    runs = ends.groupBy("node", F.floor((F.col("place") - 1) / DIGEST_RUN).alias("run")).agg(
+        F.array_join(F.transform(F.sort_array(F.collect_list("conv_id")), lambda i: i.cast("string")), ",").alias("ids"))
+    digests = runs.select("node.a", "node.b", "run", "ids").repartition("a", "b").sortWithinPartitions("a", "b", "run").mapInArrow(_digest_runs, "a long, b long, ends_sha256 string").select(
         F.struct("a", "b").alias("node"), "ends_sha256")
     return trie.nodes.join(digests, "node", "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_chars").alias("saved_tokens"),
@@ -109,7 +113,7 @@ def shared_prefixes(turns: DataFrame, conversations: DataFrame) -> DataFrame:
 
 
 def _digest_runs(batches) -> Iterator[pa.RecordBatch]:
-    """The digest of the ids of each run of rows with equal `a` and `b`; runs may go on in the next batch."""
+    """The digest of the joined ids of each stretch of rows with equal `a` and `b`; it may go on in the next batch."""
 
     def rows(done: list[tuple]) -> pa.RecordBatch:
         return pa.RecordBatch.from_pylist(
@@ -118,11 +122,11 @@ def _digest_runs(batches) -> Iterator[pa.RecordBatch]:
 
     node, digest = None, None
     for batch in batches:
-        a, b, ids = (c.to_numpy() for c in batch.columns)
+        a, b, ids = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(3)
         starts = np.flatnonzero((np.diff(a, prepend=0) != 0) | (np.diff(b, prepend=0) != 0) | (np.arange(len(a)) == 0))
         done = []
         for i, j in zip(starts.tolist(), [*starts[1:].tolist(), len(a)], strict=True):
-            text = ",".join(map(str, ids[i:j].tolist())).encode()
+            text = ",".join(ids[i:j].to_pylist()).encode()
             if node == (int(a[i]), int(b[i])):
                 digest.update(b"," + text)
                 continue

@@ -22,6 +22,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .storage import stored
 from .words import mix, text_slices
 
 TOKENS = 512
@@ -60,7 +61,7 @@ def _file_system(path: str) -> tuple[FileSystem, str]:
 
 def write_shards(docs: DataFrame, path: str, key: int = 0, doc_id: str = "doc_id", text: str = "text", tokens: int = TOKENS,
                  shard_records: int = SHARD_RECORDS) -> DataFrame:
-    """Writes all texts to `path` and returns a row for each sequence:
+    """Writes all texts to `path` at once and returns a table with a row for each sequence:
     `doc_id`, `part`, `tokens`, `slot`, `shard`, `offset` (in bytes) and `checksum`.
 
     A text is cut into sequences of `tokens` ids; the last is filled up with
@@ -123,8 +124,8 @@ def write_shards(docs: DataFrame, path: str, key: int = 0, doc_id: str = "doc_id
                  pa.array(np.full(len(slots), shard)), pa.array(slots * layout.itemsize), pa.array(sums, pa.int64())],
                 ["doc_id", "part", "tokens", "slot", "shard", "offset", "checksum"])
 
-    return rows.mapInArrow(cut, "shard long, slots binary, records binary").repartition("shard").sortWithinPartitions(
-        "shard").mapInArrow(write, "doc_id long, part int, tokens int, slot long, shard long, offset long, checksum long")
+    return stored(rows.mapInArrow(cut, "shard long, slots binary, records binary").repartition("shard").sortWithinPartitions(
+        "shard").mapInArrow(write, "doc_id long, part int, tokens int, slot long, shard long, offset long, checksum long"), "shard_places")
 
 
 def _records(docs: np.ndarray, data: np.ndarray, bounds: np.ndarray, layout: np.dtype) -> np.ndarray:

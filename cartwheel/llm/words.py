@@ -49,6 +49,24 @@ def text_slices(column: pa.Array, limit: int = SLICE_BYTES,
     pa.default_memory_pool().release_unused()
 
 
+def code_points(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of a run of texts, and which bytes start one.
+
+    A byte that belongs to no character is a code point of its own (U+DC80 to U+DCFF), so that a
+    broken text shifts nothing in its neighbours.  Every text must start with an ASCII character.
+    """
+    try:
+        codes = data.tobytes().decode().encode("utf-32-le")
+        return np.frombuffer(codes, np.uint32), (data & 0xC0) != 0x80
+    except UnicodeDecodeError:
+        codes = np.frombuffer(data.tobytes().decode("utf-8", "surrogateescape").encode("utf-32-le", "surrogatepass"), np.uint32)
+    sizes = 1 + (codes > 0x7F) + (codes > 0x7FF).astype(np.int64) + (codes > 0xFFFF)
+    sizes[(codes >= 0xDC80) & (codes <= 0xDCFF)] = 1
+    starts = np.zeros(len(data), bool)
+    starts[np.cumsum(sizes) - sizes] = True
+    return codes, starts
+
+
 @lru_cache(maxsize=2)
 def _byte_values(fold: bool) -> np.ndarray:
     source = np.arange(256, dtype=np.uint64)

@@ -237,3 +237,34 @@ def test_shards_read_back(docs, tmp_path):
     for doc, part, ids in sorted(read):
         texts[doc] = texts.get(doc, b"") + ids
     assert texts == {r.doc_id: r.text.encode() for r in docs.collect() if r.text}
+
+
+def test_broken_texts_leave_their_neighbours_alone(spark):
+    """Texts of stray bytes, which are no UTF-8 on purpose, stand before, between and after good ones."""
+    good = [f"Das ist ein guter Satz mit Wörtern {i} 水" for i in range(4)]
+    broken = [b"\xff\x80\x80\x80 caf\xe9", b"\xe4\xbd", b"\x80" * 7]
+    rows = [(0, broken[0]), (1, good[0].encode()), (2, broken[1]), (3, good[1].encode()), (4, good[2].encode()), (5, broken[2]),
+            (6, good[3].encode()), (7, broken[1])]
+    texts = spark.createDataFrame([(i, bytearray(b)) for i, b in rows], "doc_id long, raw binary").coalesce(1).select(
+        "doc_id", "raw", F.col("raw").cast("string").alias("text"))
+    profiles = language_id.learn_profiles(spark.createDataFrame([("de", " ".join(good))], "lang string, text string"))
+
+    def results(df):
+        ids = pieces.encode_checked(F.col("text"), F.col("doc_id"), MODEL, 0.2)
+        out = df.select("doc_id", "raw", language_id.language_of(profiles, F.col("text")).alias("lang"), ids.alias("made"))
+        back = pieces.decode(F.col("made.piece_ids"), MODEL).cast("binary").alias("back")
+        return {r.doc_id: r for r in out.select("*", back).collect()}
+
+    mixed, alone = results(texts), results(texts.filter("doc_id in (1, 3, 4, 6)"))
+    for i, row in alone.items():
+        assert mixed[i] == row and row.lang.lang == "de"
+    assert all(r.made.lossless and r.back == r.raw for r in mixed.values())
+    assert mixed[2].lang.lang == mixed[5].lang.lang == "und"
+
+
+def test_shards_are_there_when_the_call_returns(docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/docs")
+    places = shards.write_shards(docs.sparkSession.read.parquet(f"{tmp_path}/docs"), f"{tmp_path}/out", tokens=64, shard_records=50)
+    written = {name: os.stat(f"{tmp_path}/out/{name}").st_mtime_ns for name in os.listdir(f"{tmp_path}/out")}
+    assert len(written) == places.agg(F.count_distinct("shard")).first()[0]
+    assert {name: os.stat(f"{tmp_path}/out/{name}").st_mtime_ns for name in os.listdir(f"{tmp_path}/out")} == written

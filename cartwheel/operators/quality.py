@@ -58,21 +58,28 @@ def _failed_rules(raw: DataFrame, entity: str, per_increment: bool) -> DataFrame
         "landed_at")
 
 
-def increment_exceptions(quarantined: DataFrame, raw: DataFrame, entity: str) -> DataFrame:
-    """Exceptions of newly landed rows: failed conversions, and rules that a load time's survivors fail.
+_CONTENT = ["source_table", "business_key", "error_type", "failed_column", "error_record", "landed_at"]
 
-    Records landed several times count each time; their copies are numbered,
-    so ids are distinct and a retry gives the same ones.
+
+def increment_load_exceptions(quarantined: DataFrame, entity: str, batch_id: int) -> DataFrame:
+    """Failed conversions of the records that one batch brought.
+
+    Records landed several times count each time.  Copies are numbered and
+    carry their batch, so ids are distinct and a retry gives the same ones.
     """
-    content = ["source_table", "business_key", "error_type", "failed_column", "error_record", "landed_at"]
     skipped = quarantined.select(
-        F.col("entity").alias("source_table"), F.col("record_key").alias("business_key"),
+        F.lit(entity).alias("source_table"), F.col("record_key").alias("business_key"),
         F.lit(VALUE_CHECK).alias("error_type"), F.explode("failed_columns").alias("failed_column"),
         F.col("raw_record").alias("error_record"), "landed_at")
-    copies = skipped.groupBy(*content).agg(F.count(F.lit(1)).alias("_n")).select(
-        *content, F.explode(F.sequence(F.lit(1).cast("bigint"), "_n")).alias("_copy"))
-    failed = _failed_rules(raw, entity, per_increment=True).select(*content, F.lit(0).cast("bigint").alias("_copy"))
-    return copies.unionByName(failed).select(stable_id(*content, "_copy").alias("error_id"), *content)
+    copies = skipped.groupBy(*_CONTENT).agg(F.count(F.lit(1)).alias("_n")).select(
+        *_CONTENT, F.explode(F.sequence(F.lit(1).cast("bigint"), "_n")).alias("_copy"))
+    return copies.select(stable_id(*_CONTENT, F.lit(batch_id), "_copy").alias("error_id"), *_CONTENT)
+
+
+def increment_rule_exceptions(winners: DataFrame, entity: str) -> DataFrame:
+    """Rules that the newest rows of each key and load time fail."""
+    failed = _failed_rules(winners, entity, per_increment=True)
+    return failed.select(stable_id(*_CONTENT).alias("error_id"), *_CONTENT)
 
 
 def orphans(validated: dict[str, DataFrame]) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..schemas import ENTITIES, LOAD_TS, SOURCE_FILE
+from ..sources import tables
 from .dedup import newest_per_key
 
 
@@ -56,3 +57,15 @@ def merge_insert_only(target: DataFrame, source: DataFrame, keys: Sequence[str])
         c = source[k].eqNullSafe(t[f"_t_{k}"])
         cond = c if cond is None else cond & c
     return source.join(t, cond, "left_anti")
+
+
+def insert_unseen(rows: DataFrame, table: str, batch: int, key: str, same: Sequence[str] | None = None) -> DataFrame:
+    """Adds to `table`, as `batch`, the `rows` whose columns `same` (the key by default) are new; returns the added rows.
+
+    Only the buckets of the keys in `rows` are read.
+    """
+    spark, rows = rows.sparkSession, rows.persist()
+    prior = tables.read_batches(spark, table, rows.schema, before=batch, buckets=tables.buckets_in(rows, key))
+    tables.write_batch(merge_insert_only(prior, rows, same or [key]), table, batch, bucket_by=key)
+    rows.unpersist()
+    return tables.read_batches(spark, table, rows.schema, after=batch - 1, before=batch + 1)

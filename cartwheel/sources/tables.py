@@ -6,16 +6,26 @@ retried batch replaces its own output and never duplicates it.  Snapshot
 tables (dimensions, the fact) get a new folder per run, `<table>/run=<n>`,
 and readers take the newest complete run; a run never overwrites a path
 that its own plan reads.
+
+Tables that are merged by key are dealt into hash buckets, one sub-folder
+each, so that a merge reads only the buckets of the keys it brings.  Bucketed
+snapshots (the fact) write only the buckets that a run changes; a list
+beside them says which run holds the present content of each bucket.  The
+number of buckets, `spark.cartwheel.buckets`, must stay the same for the life
+of a warehouse.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+
+BUCKETS = "16"
+_PLACES = StructType([StructField("bucket", IntegerType()), StructField("run", LongType())])
 
 
 def _fs(spark: SparkSession, path: str):
@@ -50,7 +60,7 @@ def child_numbers(spark: SparkSession, path: str, prefix: str) -> list[int]:
     return sorted(out)
 
 
-def side_by_side(work: Callable[[str], DataFrame], names: Iterable[str]) -> list[DataFrame]:
+def side_by_side[T](work: Callable[[str], T], names: Iterable[str]) -> list[T]:
     """`work` of each name, in their order. Their jobs run at the same time, as small ones leave most cores idle."""
     names = list(names)
     with ThreadPoolExecutor(len(names)) as pool:
@@ -61,30 +71,79 @@ def empty(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.createDataFrame([], schema)
 
 
-def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Writes (or rewrites, on retry) the folder of one batch."""
-    df.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+def bucket_of(spark: SparkSession, key: str) -> Column:
+    """The bucket of a key; null has one too."""
+    return F.pmod(F.xxhash64(F.col(key).cast("string")), F.lit(int(spark.conf.get("spark.cartwheel.buckets", BUCKETS)))).cast("int")
+
+
+def buckets_in(df: DataFrame, key: str) -> list[int]:
+    """The buckets of the keys in `df`: at most as many numbers as there are buckets."""
+    return sorted(r[0] for r in df.select(bucket_of(df.sparkSession, key)).distinct().collect())
+
+
+def write_batch(df: DataFrame, table: str, batch_id: int, bucket_by: str | None = None) -> None:
+    """Writes (or rewrites, on retry) the folder of one batch, in buckets of the key `bucket_by` if given."""
+    writer = df.write
+    if bucket_by:
+        writer = df.withColumn("bucket", bucket_of(df.sparkSession, bucket_by)).repartition("bucket").write.partitionBy("bucket")
+    writer.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, table: str, schema: StructType, before: int | None = None,
-                 after: int | None = None) -> DataFrame:
-    """Rows of a batch-partitioned table, optionally only batches in (after, before)."""
+                 after: int | None = None, buckets: Collection[int] | None = None) -> DataFrame:
+    """Rows of a batch-partitioned table, optionally only batches in (after, before) and of some `buckets`."""
     ids = [n for n in child_numbers(spark, table, "batch_id")
            if (before is None or n < before) and (after is None or n > after)]
     if not ids:
         return empty(spark, schema)
-    with_id = StructType(schema.fields + [StructField("batch_id", LongType())])
-    df = spark.read.schema(with_id).option("basePath", table).parquet(
+    parts = [StructField("batch_id", LongType())]
+    if buckets is not None:
+        parts.append(StructField("bucket", IntegerType()))
+    df = spark.read.schema(StructType(schema.fields + parts)).option("basePath", table).parquet(
         *[f"{table}/batch_id={n}" for n in ids])
+    if buckets is not None:
+        df = df.filter(F.col("bucket").isin(list(buckets)))
     return df.select(*schema.fieldNames())
 
 
+def write_buckets(df: DataFrame, table: str, run: int, key: str, buckets: Collection[int]) -> None:
+    """Makes `df` the content of `buckets` from `run` on; the others stay as the runs before left them."""
+    spark = df.sparkSession
+    write_batch(df, table, run, key)
+    kept = {b: n for b, n in _places(spark, table, run - 1).items() if b not in buckets}
+    fs, path = _fs(spark, f"{table}/batch_id={run}")
+    names = [status.getPath().getName() for status in fs.listStatus(path)]
+    written = {int(name.split("=")[1]): run for name in names if name.startswith("bucket=")}
+    write_snapshot(spark.createDataFrame(sorted((kept | written).items()), _PLACES).coalesce(1), f"{table}_buckets", run)
+
+
+def _places(spark: SparkSession, table: str, run: int) -> dict[int, int]:
+    """For each bucket with rows, the run that wrote its content as of `run`."""
+    runs = [n for n in child_numbers(spark, f"{table}_buckets", "run") if n <= run]
+    return dict(spark.read.schema(_PLACES).parquet(f"{table}_buckets/run={runs[-1]}").collect()) if runs else {}
+
+
+def read_buckets(spark: SparkSession, table: str, schema: StructType, run: int,
+                 buckets: Collection[int] | None = None) -> DataFrame:
+    """The content of a bucketed snapshot table as of `run`, optionally of some `buckets` only."""
+    places = {b: n for b, n in _places(spark, table, run).items() if buckets is None or b in buckets}
+    if not places:
+        return empty(spark, schema)
+    return spark.read.schema(schema).parquet(
+        *[f"{table}/batch_id={n}/bucket={b}" for b, n in sorted(places.items())]).select(*schema.fieldNames())
+
+
 def write_snapshot(df: DataFrame, table: str, run: int) -> str:
     path = f"{table}/run={run}"
     df.write.mode("overwrite").parquet(path)
     return path
 
 
+def snapshot(spark: SparkSession, table: str, run: int, schema: StructType) -> DataFrame:
+    """The snapshot of a run; run 0 stands for an empty table."""
+    return spark.read.schema(schema).parquet(f"{table}/run={run}") if run else empty(spark, schema)
+
+
 def latest_snapshot(spark: SparkSession, table: str, schema: StructType) -> tuple[DataFrame, int]:
     """The newest complete snapshot and its run number (0 and empty if none)."""
     runs = child_numbers(spark, table, "run")

@@ -9,6 +9,8 @@ own group whenever they arrive; nothing is dropped for lateness.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from ..operators.behaviour import normalized_type
 from ..sources import tables
+from .validate import CHANGE
 
 
 def merge_sums(spark: SparkSession, table: str, batch_id: int, delta: DataFrame, keys: Sequence[str],
@@ -28,7 +31,8 @@ def merge_sums(spark: SparkSession, table: str, batch_id: int, delta: DataFrame,
     measures = [c for c in schema.fieldNames() if c not in keys]
     combined = previous.unionByName(delta.select(*schema.fieldNames())).groupBy(*keys).agg(
         *[F.sum(c).cast(schema[c].dataType).alias(c) for c in measures])
-    tables.write_batch(combined.select(*schema.fieldNames()), table, batch_id)
+    there = reduce(or_, [F.col(c) != 0 for c in measures])  # a group that lost all its rows goes
+    tables.write_batch(combined.filter(there).select(*schema.fieldNames()), table, batch_id)
 
 
 def latest(spark: SparkSession, table: str, ddl: str) -> DataFrame:
@@ -43,13 +47,15 @@ DAILY_REVENUE = "order_date date, revenue decimal(38,2), orders bigint"
 HOURLY_COUNTS = "window_start timestamp_ntz, activity_type string, events bigint"
 
 
-def daily_revenue_delta(inserted_orders: DataFrame) -> DataFrame:
-    return inserted_orders.groupBy("order_date").agg(
-        F.sum("total_amount").cast("decimal(38,2)").alias("revenue"), F.count(F.lit(1)).alias("orders"))
+def daily_revenue_delta(changed_orders: DataFrame) -> DataFrame:
+    """Changes of each day's revenue and orders from the changes of the validated orders."""
+    return changed_orders.groupBy("order_date").agg(
+        F.sum(F.col("total_amount") * F.col(CHANGE)).cast("decimal(38,2)").alias("revenue"), F.sum(CHANGE).alias("orders"))
 
 
-def hourly_counts_delta(inserted_activity: DataFrame) -> DataFrame:
-    return inserted_activity.groupBy(
+def hourly_counts_delta(changed_activity: DataFrame) -> DataFrame:
+    """Changes of each hour's events from the changes of the validated activity."""
+    return changed_activity.groupBy(
         F.date_trunc("hour", F.col("activity_time")).cast("timestamp_ntz").alias("window_start"),
         normalized_type().alias("activity_type"),
-    ).agg(F.count(F.lit(1)).alias("events"))
+    ).agg(F.sum(CHANGE).alias("events"))

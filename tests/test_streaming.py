@@ -1,5 +1,6 @@
 """Streaming ingest and validation over landed files, with restarts and retries."""
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from cartwheel.sources import tables
 from cartwheel.streaming import aggregates
 from cartwheel.streaming.ingest import stream_ingest
 from cartwheel.streaming.refresh import incremental_refresh
-from cartwheel.streaming.validate import first_accepted, read_validated, stream_validate, validate_batch
+from cartwheel.streaming.validate import first_accepted, read_exceptions, read_validated, stream_validate, validate_batch
 
 from .helpers import feed, raw, ts
 
@@ -87,9 +88,9 @@ def test_incremental_refresh_skips_idle_runs(spark):
     fact = incremental_refresh(spark, landing, wh)
     assert sorted((r["order_id"], r["customer_sk"] is not None, r["product_sk"] is not None)
                   for r in fact.collect()) == [("100", True, True), ("101", False, False)]
-    runs = tables.child_numbers(spark, f"{wh}/curated/fact_orders", "run")
+    runs = tables.child_numbers(spark, f"{wh}/curated/fact_orders", "batch_id")
     incremental_refresh(spark, landing, wh)
-    assert tables.child_numbers(spark, f"{wh}/curated/fact_orders", "run") == runs
+    assert tables.child_numbers(spark, f"{wh}/curated/fact_orders", "batch_id") == runs
     _land(spark, f"{landing}/order_items", "order_items", [("2", "101", "7", "1", "i/2.csv", ts(1))])
     fact = incremental_refresh(spark, landing, wh)
     assert fact.filter("order_item_id is not null").count() == 2
@@ -111,3 +112,70 @@ def test_change_capture_windows_partition_the_table_and_positions_advance(spark)
     assert sorted(seen) == [str(i) for i in range(6)]
     assert position(spark, table, "fact") == ts(5)
     assert changes(raw_orders, ts(5), None).count() == 0
+
+
+def _streamed(spark, entity, batches):
+    """Validated rows and logged rules after `batches` of landed rows."""
+    root = tempfile.mkdtemp(prefix="split-test-")
+    for batch_id, rows in enumerate(batches):
+        validate_batch(spark, feed(spark, entity, rows), batch_id, entity, f"{root}/v", f"{root}/q", f"{root}/x")
+    rows = sorted(tuple(map(str, r)) for r in read_validated(spark, f"{root}/v", entity).collect())
+    log = read_exceptions(spark, f"{root}/x")
+    assert log.count() == log.select("error_id").distinct().count()
+    return rows, sorted(tuple(map(str, r)) for r in log.drop("error_id").collect())
+
+
+def test_files_of_one_load_time_may_come_in_any_batches(spark):
+    """The later file of a load time wins, whether its row passes or fails, and whatever came in between."""
+    first = [("1", "9", "2024-01-01", "10.00", "o/a.csv", ts(0)), ("2", "9", "2024-01-01", "1.00", "o/a.csv", ts(0)),
+             ("3", "9", "2024-01-01", "-1.00", "o/a.csv", ts(0)), (None, "9", "2024-01-01", "5.00", "o/a.csv", ts(0)),
+             ("4", "9", "2024-01-01", "4.00", "o/a.csv", ts(0)), ("5", "9", "soon", "4.00", "o/a.csv", ts(0))]
+    second = [("1", "9", "2024-01-01", "-10.00", "o/b.csv", ts(0)), ("2", "9", "2024-01-01", "2.00", "o/b.csv", ts(0)),
+              ("3", "9", "2024-01-01", "3.00", "o/b.csv", ts(0)), (None, "9", "2024-01-01", "-5.00", "o/b.csv", ts(0)),
+              ("5", "9", "soon", "4.00", "o/a.csv", ts(0))]
+    later = [("1", "9", "2024-01-01", "11.00", "o/c.csv", ts(1)), ("2", "9", "2024-01-01", "22.00", "o/c.csv", ts(1))]
+    whole = _streamed(spark, "orders", [first + second + later])
+    assert [(r[0], r[3]) for r in whole[0]] == [("1", "11.00"), ("2", "2.00"), ("3", "3.00"), ("4", "4.00")]
+    for split in ([first, second, later], [second, first, later], [later, first, second], [first, later, second]):
+        assert _streamed(spark, "orders", split) == whole
+
+
+def test_changes_of_validated_rows_correct_running_sums(spark):
+    root = tempfile.mkdtemp(prefix="changes-test-")
+    batches = [[("1", "9", "2024-01-01", "10.00", "o/a.csv", ts(0)), ("2", "9", "2024-01-02", "1.00", "o/a.csv", ts(0))],
+               [("1", "9", "2024-01-03", "7.00", "o/b.csv", ts(0))]]
+    for batch_id, rows in enumerate(batches):
+        changed = validate_batch(spark, feed(spark, "orders", rows), batch_id, "orders", f"{root}/v")
+        aggregates.merge_sums(spark, f"{root}/daily", batch_id, aggregates.daily_revenue_delta(changed), ["order_date"],
+                              aggregates.DAILY_REVENUE)
+    got = aggregates.latest(spark, f"{root}/daily", aggregates.DAILY_REVENUE).collect()
+    assert sorted((str(r.order_date), str(r.revenue), r.orders) for r in got) == [("2024-01-02", "1.00", 1), ("2024-01-03", "7.00", 1)]
+
+
+def _landed(spark, root, waves):
+    """The fact after each wave of landed rows, and the fact's buckets that the last one wrote."""
+    for wave in waves:
+        for entity, rows in wave.items():
+            _land(spark, f"{root}/landing/{entity}", entity, rows)
+        fact = incremental_refresh(spark, f"{root}/landing", f"{root}/wh")
+    table = f"{root}/wh/curated/fact_orders"
+    last = tables.child_numbers(spark, table, "batch_id")[-1]
+    keyed = sorted((str(r.order_id), str(r.order_item_id), r.customer_sk, r.product_sk, r.quantity) for r in fact.collect())
+    return keyed, [name for name in os.listdir(f"{table}/batch_id={last}") if name.startswith("bucket=")]
+
+
+def test_refresh_rewrites_only_buckets_with_changed_orders(spark):
+    first = {"customers": [(str(c), f"N{c}", "A", None, "c/1.csv", ts(0)) for c in range(5)],
+             "products": [("7", "Lamp", "Home", "9.99", "p/1.csv", ts(0))],
+             "orders": [(str(o), str(o % 6), "2024-01-01", "10.00", "o/1.csv", ts(0)) for o in range(60)],
+             "order_items": [(str(o), str(o), "7" if o % 2 else "8", "2", "i/1.csv", ts(0)) for o in range(60)]}
+    line = {"order_items": [("900", "17", "7", "5", "i/2.csv", ts(1))]}
+    root = tempfile.mkdtemp(prefix="buckets-test-")
+    fact, written = _landed(spark, root, [first, line])
+    assert len(written) == 1 and ("17", "900", 5, 1, 5)[:2] in [row[:2] for row in fact]
+    # A new customer and a new product resolve rows of older orders, and the result equals a load in one go.
+    late = {"customers": [("5", "N5", "B", None, "c/2.csv", ts(2))], "products": [("8", "Rug", "Home", "5.00", "p/2.csv", ts(2))]}
+    fact, _ = _landed(spark, root, [late])
+    whole, _ = _landed(spark, tempfile.mkdtemp(prefix="buckets-test-"), [
+        {entity: [row for wave in (first, line, late) for row in wave.get(entity, [])] for entity in first}])
+    assert fact == whole and all(row[2] and row[3] for row in fact)

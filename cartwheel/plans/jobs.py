@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import analytics, anomalies, behaviour, dashboard, dimensions, facts, marts, quality
+from ..operators import analytics, anomalies, behaviour, dashboard, dimensions, facts, forecasts, marts, quality
 from ..schemas import ENTITIES
 from .layers import Layers
 
@@ -359,6 +359,18 @@ def churn_propensity(spark: SparkSession, feeds_dir: str, cutoff: str = "2024-09
     return models.churn_propensity(layers.customer_mart, layers.order_mart, layers.validated["user_activity"], cutoff)
 
 
+def demand_forecast(spark: SparkSession, feeds_dir: str, first_month: str = "2024-10-01", months: int = 3) -> DataFrame:
+    """Units that each product is expected to sell in each of the next months."""
+    layers = Layers(spark, feeds_dir)
+    return forecasts.demand_forecast(layers.fact, layers.products, first_month, months)
+
+
+def customer_lifetime_value(spark: SparkSession, feeds_dir: str, cutoff: str = "2023-12-31", horizon: int = 365) -> DataFrame:
+    """What each customer is expected to spend in the year after `cutoff`."""
+    layers = Layers(spark, feeds_dir)
+    return forecasts.customer_lifetime_value(layers.customer_mart, layers.validated["orders"], cutoff, horizon)
+
+
 def customer_value_clusters(spark: SparkSession, feeds_dir: str) -> DataFrame:
     from ..operators import models
 

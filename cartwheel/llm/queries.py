@@ -35,8 +35,7 @@ def merge_model() -> str:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Log10 probability of every document under a model that learns from six folds of seven."""
     docs = _read(spark, data_dir, "documents")
-    own = fold(F.col("doc_id"), 7)
-    model = lm_scoring.LanguageModel(docs.filter(own != 2), tuning=own == 3)
+    model = lm_scoring.LanguageModel(docs.filter(fold(F.col("doc_id"), 7) != 2))
     return model.score(docs).select(
         "doc_id", (fold(F.col("doc_id"), 7) == 2).alias("held_out"), "n_tokens", "n_known",
         F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")

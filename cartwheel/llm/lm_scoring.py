@@ -31,6 +31,7 @@ BITS_AN_ENTRY = 8
 LOG_BASE = 1.25
 LEVELS = 256
 COMMON_WORDS = 1 << 20
+RUN_BYTES = 1 << 18  # text that a task looks up at a time, beside the tables that it holds
 _END = np.uint64(0x5851F42D4C957F2D)
 _ONE = np.uint64(1)
 _BOUNDS = np.unique(np.ceil(LOG_BASE ** np.arange(LEVELS) * (1 - 1e-12)))[:190]
@@ -246,7 +247,7 @@ class LanguageModel:
         def ratios(batches) -> Iterator[pa.RecordBatch]:
             found = np.zeros((LEVELS, len(bins) + 1), np.int64)
             for batch in batches:
-                for _, _, data, bounds in text_slices(batch.column(0)):
+                for _, _, data, bounds in text_slices(batch.column(0), RUN_BYTES):
                     tokens = _tokens(data, bounds)[0]
                     _, level, ratio = sent.value.evidence(tokens, *np.unique(tokens, return_inverse=True), 1)
                     np.add.at(found, (level, np.searchsorted(bins, ratio)), 1)
@@ -281,7 +282,7 @@ class LanguageModel:
             tables = sent.value
             for batch in batches:
                 ids = batch.column(0).to_numpy()
-                for first, end, data, bounds in text_slices(batch.column(1)):
+                for first, end, data, bounds in text_slices(batch.column(1), RUN_BYTES):
                     tokens, of_text = _tokens(data, bounds)
                     unique, place = np.unique(tokens, return_inverse=True)
                     share, level, ratio = tables.evidence(tokens, unique, place, 0)

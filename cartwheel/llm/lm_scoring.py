@@ -237,6 +237,7 @@ class LanguageModel:
         self.sent = spark.sparkContext.broadcast(Tables(
             bits, starts, size, *values, keys[order], common["n"].to_numpy()[order], self.tokens, self.distinct))
         del bits, common, keys
+        pa.default_memory_pool().release_unused()
         self.weight = self._fit(texts.filter(tuning) if tuning is not None else texts, text)
 
     def _fit(self, texts: DataFrame, text: str) -> np.ndarray:
@@ -256,8 +257,8 @@ class LanguageModel:
 
         rows = texts.select(text).mapInArrow(ratios, "level long, bin long, n long").groupBy("level", "bin").agg(F.sum("n").alias("n"))
         found = np.zeros((LEVELS, len(bins) + 1))
-        for r in rows.collect():
-            found[r.level, r.bin] = r.n
+        counts = rows.toArrow()
+        found[counts["level"].to_numpy(), counts["bin"].to_numpy()] = counts["n"].to_numpy()
         value = np.append(bins, bins[-1])
         weight = np.full(LEVELS, 0.5)
         n = np.maximum(found.sum(1), 1)

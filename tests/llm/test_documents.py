@@ -67,12 +67,12 @@ def test_operators_accept_empty_tables(spark):
     assert mixing.mix_sources(none).count() == 0
     assert license_scan.scan_licenses(none).count() == 0
     assert language_id.learn_profiles(none).count() == 0
-    assert lm_scoring.LanguageModel(none, filter_words=1 << 12).score(none).count() == 0
+    assert lm_scoring.LanguageModel(none, slice_words=1 << 12).score(none).count() == 0
 
 
 def test_language_model(docs):
     train = F.col("doc_id") % 3 != 0
-    model = lm_scoring.LanguageModel(docs.filter(train), filter_words=1 << 16)
+    model = lm_scoring.LanguageModel(docs.filter(train))
     rows = docs.collect()
     counts = Counter(w for r in rows if r.doc_id % 3 for w in [*words(r.text), None])
     total, distinct = sum(counts.values()), len(counts)
@@ -90,15 +90,39 @@ def test_language_model(docs):
 
 
 def test_rare_words_are_joined(docs, monkeypatch):
-    whole = sorted(lm_scoring.LanguageModel(docs, filter_words=1 << 16).score(docs).select("doc_id", "n_known").collect())
+    whole = sorted(lm_scoring.LanguageModel(docs).score(docs).select("doc_id", "n_known").collect())
     monkeypatch.setattr(lm_scoring, "COMMON_WORDS", 5)
-    assert sorted(lm_scoring.LanguageModel(docs, filter_words=1 << 16).score(docs).select("doc_id", "n_known").collect()) == whole
-
-
-def test_full_filter_drops_its_rarest_level():
-    block = lm_scoring._Block(np.empty(0, np.uint64), np.empty(0, np.int64))
-    block.add(np.arange(100, dtype=np.uint64), np.repeat([1, 2], 50), 60)
-    assert block.least == 2 and len(block.keys) == 50
+    assert sorted(lm_scoring.LanguageModel(docs).score(docs).select("doc_id", "n_known").collect()) == whole
+
+
+def test_model_score_equals_exact_counts(docs):
+    """With a filter that is all but free of false hits, the score is what counts kept whole give."""
+    model = lm_scoring.LanguageModel(docs, entry_bits=2048)
+    texts = {r.doc_id: [None, *words(r.text), None] for r in docs.collect()}
+    singles = Counter(w for t in texts.values() for w in t[1:])
+    pairs = Counter(p for t in texts.values() for p in zip(t, t[1:]))
+
+    def rounded(counts):
+        """Each count as the mean of those on its level."""
+        level = {k: int(lm_scoring.level_of(np.array([n]))[0]) for k, n in counts.items()}
+        mean = {v: np.mean([n for k, n in counts.items() if level[k] == v]) for v in level.values()}
+        return level, {k: mean[v] for k, v in level.items()}
+
+    (level, single), (_, pair) = rounded(singles), rounded(pairs)
+    assert any(model.weight > 0)
+    for r in model.score(docs).collect():
+        expected = 0
+        for before, word in zip(texts[r.doc_id], texts[r.doc_id][1:]):
+            weight, share = model.weight[level[before]], (single[word] + 1) / (model.tokens + model.distinct + 1)
+            expected += math.log10((1 - weight) * share + weight * min(pair[before, word], single[before]) / single[before])
+        assert r.score == pytest.approx(expected)
+
+
+def test_filter_in_slices_equals_whole(docs):
+    whole, cut = (lm_scoring.LanguageModel(docs, slice_words=n) for n in (1 << 16, 64))
+    assert len(whole.grams.slices) == 1 < len(cut.grams.slices)
+    found = [{r.doc_id: r.score for r in m.score(docs).collect()} for m in (whole, cut)]
+    assert found[0] == pytest.approx(found[1])
 
 
 def test_language_profiles_on_unseen_texts(spark):

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from .storage import stored
 from .words import mix, text_slices, word_hashes
 
-SLICE_WORDS = 1 << 23  # 64 MiB of the filter
+SLICE_WORDS = 1 << 22  # 32 MiB of the filter
 BITS_AN_ENTRY = 8
 LOG_BASE = 1.25
 LEVELS = 256
@@ -216,10 +216,11 @@ class LanguageModel:
         `entry_bits`, fewer n-grams are mistaken for more frequent ones.
         """
         spark = texts.sparkSession
-        blocks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+        tasks = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))  # counts take several times the room of texts
+        blocks = 2 * tasks
         counted = texts.select(text).mapInArrow(_count, "key long, n long")
         block = F.pmod(F.shiftrightunsigned("key", 33), F.lit(blocks)).alias("block")
-        grams = counted.select(block, "key", "n").repartition("block").groupBy("block", "key").agg(F.sum("n").alias("n"))
+        grams = counted.select(block, "key", "n").repartition(tasks, "block").groupBy("block", "key").agg(F.sum("n").alias("n"))
         parts = stored(grams.mapInArrow(lambda b: _build(b, entry_bits), "key long, n long, bits binary, levels array<double>"), "model")
         self.words = parts.filter("bits is null").select("key", "n")
         rank = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(1.1))).cast("int")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators import analytics, anomalies, behaviour, dashboard, dimensions, facts, forecasts, marts, quality
+from ..operators import analytics, anomalies, behaviour, dashboard, dimensions, facts, forecasts, marts, pricing, quality
 from ..schemas import ENTITIES
 from .layers import Layers
 
@@ -417,3 +417,9 @@ def recommendation_backtest(spark: SparkSession, feeds_dir: str, cutoff: str = "
     layers.shared_fact  # written once; both marts read it
     return analytics.recommendation_backtest(
         layers.customer_mart, layers.order_mart, marts.product_mart(layers.products, layers.shared_fact), cutoff, window, k)
+
+
+def price_change_impact(spark: SparkSession, feeds_dir: str, window: int = 28) -> DataFrame:
+    layers = Layers(spark, feeds_dir)
+    v = layers.validated
+    return pricing.price_change_impact(dimensions.product_price_history(layers.raws["products"]), v["orders"], v["order_items"], window)

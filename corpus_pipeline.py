@@ -17,9 +17,18 @@ from cartwheel.llm.storage import stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without letters go."""
-    found = language_id.language_of(language_id.learn_profiles(docs), F.col("text"))
-    return docs.filter(found["lang"] != language_id.UNDETERMINED)
+    """Documents whose language can be told, which fills `lang` where it is null; those without letters go.
+
+    If no document has a language to learn from, all with letters stay as they are.
+    """
+    profiles = stored(language_id.learn_profiles(docs), "profiles")
+    if profiles.isEmpty():
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = language_id.language_of(profiles, F.col("text"))
+    told = docs.select(F.struct("*").alias("doc"), F.explode(F.array(found)).alias("found"))  # one row each; keeps the filter above the prediction
+    lang = F.coalesce("doc.lang", "found.lang").alias("lang")
+    return told.filter(F.col("found.lang") != language_id.UNDETERMINED).select(
+        *[lang if c == "lang" else F.col("doc")[c].alias(c) for c in docs.columns])
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -32,11 +41,12 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     """Documents repeated as the source mix asks, numbered by `turn`; those that it doesn't take go.
 
     A document of which the mix takes a part is there if the part is half or more.
+    A column `turn` that the documents have already is replaced.
     """
     taken = mixing.mix_sources(docs).filter("taken > 0").select(
         "doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("_times")).filter("_times > 0")
     return docs.join(taken, "doc_id").select(
-        *docs.columns, F.explode(F.sequence(F.lit(1), "_times")).alias("turn"))
+        *[c for c in docs.columns if c.lower() != "turn"], F.explode(F.sequence(F.lit(1), "_times")).alias("turn"))
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -398,6 +398,14 @@ def anomaly_detection_job(spark: SparkSession, feeds_dir: str, warehouse: str |
     return anomaly_detection_run(spark, warehouse, layers.run_ts)
 
 
+def dashboard_publish_job(spark: SparkSession, feeds_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Publishes marts, analytics and dashboard datasets by name; returns the rows behind each name."""
+    from ..config import scratch_dir
+    from .publishing import publish_run
+
+    return publish_run(spark, Layers(spark, feeds_dir), warehouse or scratch_dir(spark, "warehouse"))
+
+
 def product_affinity_lift(spark: SparkSession, feeds_dir: str, min_support: int = 3) -> DataFrame:
     return behaviour.product_affinity_lift(Layers(spark, feeds_dir).order_mart, min_support)
 

@@ -29,11 +29,15 @@ class Layers:
         self.spark = spark
         self.feeds_dir = feeds_dir
         self._run_ts = run_ts
+        self._feeds: dict[str, DataFrame] = {}
         self._converted: dict[str, DataFrame] = {}
 
     # --- ingest -----------------------------------------------------------
     def feed(self, entity: str) -> DataFrame:
-        return read_feed(self.spark, self.feeds_dir, entity)
+        """The feed with the files that it had when first asked for, so that all layers show one state of it."""
+        if entity not in self._feeds:
+            self._feeds[entity] = read_feed(self.spark, self.feeds_dir, entity)
+        return self._feeds[entity]
 
     def converted(self, entity: str) -> DataFrame:
         if entity not in self._converted:

@@ -6,6 +6,7 @@ import os
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
+from cartwheel.operators.models import customer_value_clusters
 from cartwheel.plans import jobs
 from cartwheel.plans.layers import Layers
 
@@ -80,3 +81,19 @@ def test_collaborative_recommendations_skip_bought_products(spark, data_dir):
     assert recs.join(om, ["customer_id", "recommended_product"]).count() == 0
     assert recs.groupBy("customer_id").count().agg(F.max("count")).first()[0] <= 5
     assert recs.select("customer_id", "recommended_product").distinct().count() == recs.count()
+
+
+def test_clusters_are_learned_over_sort_merge_joins(spark):
+    """Tables too large to broadcast are sorted and merged; made-up orders of 40 customers."""
+    orders = spark.range(200).selectExpr(
+        "cast(id % 40 as string) customer_id", "cast(id as string) order_id", "date_add(date'2024-01-01', cast(id as int)) order_date",
+        "cast(1 + id * id as decimal(10,2)) total_amount")
+    customers = spark.range(30).selectExpr("cast(id as string) customer_id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = customer_value_clusters(customers, orders.join(customers, "customer_id")).collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(int(r.customer_id) for r in rows) == list(range(30))
+    assert {r.frequency for r in rows} == {5} and {r.cluster for r in rows} <= set(range(4))

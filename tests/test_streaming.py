@@ -179,3 +179,12 @@ def test_refresh_rewrites_only_buckets_with_changed_orders(spark):
     whole, _ = _landed(spark, tempfile.mkdtemp(prefix="buckets-test-"), [
         {entity: [row for wave in (first, line, late) for row in wave.get(entity, [])] for entity in first}])
     assert fact == whole and all(row[2] and row[3] for row in fact)
+
+
+def test_rows_of_a_bucket_are_written_by_all_tasks(spark):
+    """However large a bucket is, it doesn't go through one task."""
+    table = tempfile.mkdtemp(prefix="spread-test-")
+    tables.write_batch(spark.range(0, 4000, numPartitions=4), table, 0, bucket_by="id")
+    folders = [name for name in os.listdir(f"{table}/batch_id=0") if name.startswith("bucket=")]
+    files = [[f for f in os.listdir(f"{table}/batch_id=0/{folder}") if f.endswith(".parquet")] for folder in folders]
+    assert len(folders) == 16 and all(len(names) == 4 for names in files)

@@ -6,7 +6,7 @@ import os
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from cartwheel.operators.models import customer_value_clusters
+from cartwheel.operators.models import churn_propensity, customer_value_clusters
 from cartwheel.plans import jobs
 from cartwheel.plans.layers import Layers
 
@@ -97,3 +97,16 @@ def test_clusters_are_learned_over_sort_merge_joins(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert sorted(int(r.customer_id) for r in rows) == list(range(30))
     assert {r.frequency for r in rows} == {5} and {r.cluster for r in rows} <= set(range(4))
+
+
+def test_churn_model_computes_its_orders_once(spark):
+    """Made-up orders: customers below 20 stop ordering in spring."""
+    read = spark.sparkContext.accumulator(0)
+    counted = F.udf(lambda order: read.add(1) or order, "string").asNondeterministic()
+    orders = spark.range(400).selectExpr(
+        "cast(id % 40 as string) customer_id", "cast(id as string) order_id", "cast(10 + id % 7 as decimal(10,2)) total_amount",
+        "date_add(date'2024-01-01', cast(if(id % 40 < 20, id / 4, id / 1.5) as int)) order_date").withColumn("order_id", counted("order_id"))
+    activity = spark.createDataFrame([], "customer_id string, activity_type string, activity_time timestamp_ntz")
+    customers = spark.range(40).selectExpr("cast(id as string) customer_id")
+    assert churn_propensity(customers, orders, activity, "2024-08-01").count() == 40
+    assert read.value == 400

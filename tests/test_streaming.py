@@ -11,7 +11,7 @@ from cartwheel.sources import tables
 from cartwheel.streaming import aggregates
 from cartwheel.streaming.ingest import stream_ingest
 from cartwheel.streaming.refresh import incremental_refresh
-from cartwheel.streaming.validate import first_accepted, read_exceptions, read_validated, stream_validate, validate_batch
+from cartwheel.streaming.validate import first_accepted, merge_increments, read_exceptions, read_validated, stream_validate, validate_batch
 
 from .helpers import feed, raw, ts
 
@@ -140,6 +140,17 @@ def test_files_of_one_load_time_may_come_in_any_batches(spark):
         assert _streamed(spark, "orders", split) == whole
 
 
+def test_merging_new_rows_moves_them_once_and_gathers_no_lists(spark):
+    target = f"{tempfile.mkdtemp(prefix='merge-test-')}/v"
+    for batch_id in (0, 1):
+        rows = [(str(i), "9", "2024-01-01", "1.00", f"o/{batch_id}.csv", ts(batch_id)) for i in range(batch_id, 9)]
+        validate_batch(spark, feed(spark, "orders", rows), batch_id, "orders", target)
+        changed, _, _ = merge_increments(spark, batch_id, "orders", target)
+        plan = changed._jdf.queryExecution().sparkPlan().toString()
+        assert "collect_list" not in plan and plan.count("RepartitionByExpression") + plan.count("Exchange hashpartitioning") == 1
+    assert read_validated(spark, target, "orders").count() == 9
+
+
 def test_changes_of_validated_rows_correct_running_sums(spark):
     root = tempfile.mkdtemp(prefix="changes-test-")
     batches = [[("1", "9", "2024-01-01", "10.00", "o/a.csv", ts(0)), ("2", "9", "2024-01-02", "1.00", "o/a.csv", ts(0))],

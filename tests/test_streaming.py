@@ -151,6 +151,14 @@ def test_merging_new_rows_moves_them_once_and_gathers_no_lists(spark):
     assert read_validated(spark, target, "orders").count() == 9
 
 
+def test_table_without_batches_is_known_to_be_empty(spark):
+    """No job has to look for its rows."""
+    schema = StructType.fromDDL(raw_ddl("orders"))
+    none = tables.read_batches(spark, tempfile.mkdtemp(prefix="none-test-"), schema)
+    assert none.schema == schema and none.count() == 0
+    assert "LocalTableScan <empty>" in none._jdf.queryExecution().executedPlan().toString()
+
+
 def test_changes_of_validated_rows_correct_running_sums(spark):
     root = tempfile.mkdtemp(prefix="changes-test-")
     batches = [[("1", "9", "2024-01-01", "10.00", "o/a.csv", ts(0)), ("2", "9", "2024-01-02", "1.00", "o/a.csv", ts(0))],

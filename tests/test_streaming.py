@@ -151,6 +151,27 @@ def test_merging_new_rows_moves_them_once_and_gathers_no_lists(spark):
     assert read_validated(spark, target, "orders").count() == 9
 
 
+def test_stored_increments_are_dealt_out_before_their_only_sort(spark, monkeypatch):
+    """Sorting the large tasks that read a batch spills; so does sorting again for the buckets."""
+    plans, write = {}, tables.write_batch
+
+    def noted(df, table, batch_id, bucket_by=None):
+        placed = df if "bucket" in df.columns else df.withColumn("bucket", tables.bucket_of(spark, bucket_by)) if bucket_by else df
+        in_buckets = placed.sortWithinPartitions("bucket") if bucket_by else placed
+        plans[table.rsplit("/", 1)[1]] = in_buckets._jdf.queryExecution().executedPlan().toString()
+        write(df, table, batch_id, bucket_by)
+
+    monkeypatch.setattr(tables, "write_batch", noted)
+    rows = [("1", "9", "2024-01-01", "1.00", "o/a.csv", ts(0)), ("1", "9", "2024-01-01", "2.00", "o/b.csv", ts(0)),
+            (None, "9", "2024-01-01", "3.00", "o/b.csv", ts(0)), ("1", "9", "2024-01-01", "3.00", "o/a.csv", ts(1))]
+    target = f"{tempfile.mkdtemp(prefix='dealt-test-')}/v"
+    validate_batch(spark, feed(spark, "orders", rows + rows), 0, "orders", target)
+    for table in ("v_increments", "v"):
+        assert plans[table].count("Sort [") == 1 and plans[table].index("Sort [") < plans[table].index("Exchange hashpartitioning")
+    kept = tables.read_batches(spark, f"{target}_increments", StructType.fromDDL(raw_ddl("orders"))).collect()
+    assert sorted((str(r.order_id), str(r.total_amount)) for r in kept) == [("1", "2.00"), ("1", "3.00"), ("None", "3.00")]
+
+
 def test_table_without_batches_is_known_to_be_empty(spark):
     """No job has to look for its rows."""
     schema = StructType.fromDDL(raw_ddl("orders"))

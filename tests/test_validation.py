@@ -56,3 +56,13 @@ def test_validated_columns(spark):
     out = validate(raw(spark, "customers", rows), "customers")
     assert out.columns == ["customer_id", "name", "city", "signup_date", "_load_timestamp"]
     assert out.first()["signup_date"] == dt.date(2021, 1, 1)
+
+
+def test_survivors_are_dealt_out_by_key_before_they_are_sorted(spark):
+    """Sorting the large tasks that read a feed spills."""
+    rows = [("1", "A", "X", "2024-01-01", "c/a.csv", ts(0)), ("1", "B", "X", "2024-01-01", "c/b.csv", ts(1))]
+    for per_increment, names in ((False, ["B"]), (True, ["A", "B"])):
+        out = survivors(raw(spark, "customers", rows), "customers", per_increment)
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange") == 1 and "Sort" not in plan[plan.index("Exchange"):]
+        assert sorted(r["name"] for r in out.collect()) == names
